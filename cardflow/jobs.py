@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.casts import event_time as parse_time
+from cardflow.functions.casts import text_to_long
+from cardflow.functions.messages import encode_transaction
 from cardflow.operators import authorize as auth_ops
-from cardflow.operators import reports, settlement
+from cardflow.operators import quality, reports, settlement
 from cardflow.operators.ordering import number_rows
 from cardflow.functions.zips import location_ok
 from cardflow.operators.screening import attach_profile, home_zips, too_big
 from cardflow.operators.screening import card_profile as profile_of
 from cardflow.operators.screening import enrich_transactions as enrich
 from cardflow.schemas import TRANSACTION_COLUMNS
+from cardflow.plans import loading, pipeline
+from cardflow.schemas import CUSTOMERS
+from cardflow.sources.csv_files import read_typed_csv, write_csv
 from cardflow.sources.tables import SourceTables
+from cardflow.sources.topic import Topic, read_stream
+from cardflow.streaming import authorizer, decoding, monitors
 from cardflow.workspace import Workspace
 
 
@@ -221,3 +228,216 @@ def credit_score_after_transactions(spark: SparkSession, folder: str) -> DataFra
     decisions = authorize_batch(spark, folder)
     s = settlement.settle(settlement.pending_decision_amounts(decisions), t.cards, t.customers)
     return s.customers_updated
+
+
+# ---------------------------------------------------------------- data quality
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The decision log cast to its declared types, with the columns that failed."""
+    return quality.conform_decision_log(_tables(spark, folder).stream_transactions)
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated primary keys of the source tables and the decision log."""
+    t = _tables(spark, folder)
+    return quality.primary_key_check({
+        "customers": (t.customers, "customer_id"),
+        "credit_card_types": (t.credit_card_types, "card_type_id"),
+        "cards": (t.cards, "card_id"),
+        "card_transactions": (t.card_transactions, "transaction_id"),
+        "stream_transactions": (t.stream_transactions, "transaction_id"),
+    })
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """References to parents that do not exist."""
+    t = _tables(spark, folder)
+    return quality.foreign_key_check({"customers": t.customers, "credit_card_types": t.credit_card_types,
+                                      "cards": t.cards, "card_transactions": t.card_transactions})
+
+
+def numeric_id_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision-log lines numbered by transaction id read as a number."""
+    log = _tables(spark, folder).stream_transactions
+    keyed = log.select("transaction_id", "card_id", "status",
+                       text_to_long(F.col("transaction_id")).alias("_id"))
+    numbered = number_rows(keyed, [F.col("_id").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()])
+    return numbered.select("position", "transaction_id", "card_id", "status")
+
+
+# ---------------------------------------------------------------- messages and the topic
+
+def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored transaction as the JSON text the database producer sends."""
+    t = _tables(spark, folder).card_transactions
+    return t.select("transaction_id", encode_transaction().alias("value"))
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message decoded into a typed row, or a problem code."""
+    d = decoding.decode_messages(_tables(spark, folder).transaction_messages)
+    return d.select("topic_partition", "msg_offset", *TRANSACTION_COLUMNS, "problem")
+
+
+def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages that cannot be decoded, with the reason."""
+    return decoding.quarantine(_tables(spark, folder).transaction_messages)
+
+
+def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored transactions published to a topic folder in event-time order."""
+    ws = Workspace(spark, label="publish")
+    topic = Topic(path=ws.path("topic"))
+    published = pipeline.publish_history(_tables(spark, folder).card_transactions, topic)
+    return published.select("position", "value")
+
+
+def _table_topic(spark: SparkSession, folder: str) -> Topic:
+    base, glob = _tables(spark, folder).message_glob()
+    return Topic(path=glob, base_path=base)
+
+
+def subscribe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic read as a stream of typed transactions, from the earliest offsets."""
+    ws = Workspace(spark, label="subscribe")
+    stream = decoding.decoded_transactions(read_stream(spark, _table_topic(spark, folder)))
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", ws.path("checkpoint"))
+         .trigger(availableNow=True).start(ws.path("transactions")))
+    q.awaitTermination()
+    return spark.read.parquet(ws.path("transactions"))
+
+
+def _live(spark: SparkSession, folder: str, label: str) -> Workspace:
+    t = _tables(spark, folder)
+    ws = Workspace(spark, label=label)
+    authorizer.run_authorizer(spark, _table_topic(spark, folder), t.cards, t.customers,
+                              sink=ws.path("decisions"), checkpoint=ws.path("checkpoint"),
+                              rejects_sink=ws.path("rejects"), quarantine_sink=ws.path("quarantine"))
+    return ws
+
+
+def authorize_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic decided live, one running balance per card, in arrival order."""
+    ws = _live(spark, folder, "live")
+    return authorizer.read_decisions(spark, ws.path("decisions")).select(*authorizer.DECISION_COLUMNS)
+
+
+def decision_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Live decisions appended to a checkpointed sink folder, read back after a resumed run."""
+    t = _tables(spark, folder)
+    ws = _live(spark, folder, "sink")
+    # A second run over the same checkpoint finds no new message and appends nothing.
+    authorizer.run_authorizer(spark, _table_topic(spark, folder), t.cards, t.customers,
+                              sink=ws.path("decisions"), checkpoint=ws.path("checkpoint"))
+    return authorizer.read_decisions(spark, ws.path("decisions")).select(*authorizer.DECISION_COLUMNS)
+
+
+def stream_decision_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages the live authorizer sets aside, with the reason."""
+    ws = _live(spark, folder, "rejects")
+    return spark.read.parquet(ws.path("rejects"))
+
+
+def _monitor(spark: SparkSession, folder: str, build, label: str) -> DataFrame:
+    ws = Workspace(spark, label=label)
+    decoded = decoding.decoded_transactions(read_stream(spark, _table_topic(spark, folder)))
+    q = (build(decoded).writeStream.format("parquet").option("checkpointLocation", ws.path("checkpoint"))
+         .outputMode("append").trigger(availableNow=True).start(ws.path("out")))
+    q.awaitTermination()
+    return spark.read.parquet(ws.path("out"))
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose event time is earlier than one already seen for the card."""
+    return _monitor(spark, folder, monitors.late_messages, "late")
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Later deliveries of a transaction id already seen on the topic."""
+    return _monitor(spark, folder, monitors.duplicate_deliveries, "dups")
+
+
+def stream_card_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's running balance and decision counts after the whole topic."""
+    ws = _live(spark, folder, "balances")
+    decisions = spark.read.parquet(ws.path("decisions"))
+    return reports.stream_card_balances(_tables(spark, folder).cards, decisions)
+
+
+def stream_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose first live decision differs from the first batch decision."""
+    ws = _live(spark, folder, "differences")
+    live = spark.read.parquet(ws.path("decisions"))
+    batch = _written_decisions(spark, folder)
+    return reports.stream_batch_differences(batch, live)
+
+
+# ---------------------------------------------------------------- files, tables and full runs
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """customers written as header CSV, replacing the folder's content, and read back typed."""
+    ws = Workspace(spark, label="export")
+    customers = _tables(spark, folder).customers
+    target = ws.path("customers_csv")
+    write_csv(customers, target)
+    write_csv(customers, target)
+    return read_typed_csv(spark, target, CUSTOMERS)
+
+
+def settle_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle the decision log into three header-CSV results; returns cards_updated."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, label="settle")
+    out = pipeline.settle_files(t.stream_transactions, t.cards, t.customers, ws)
+    return pipeline.read_cards_csv(spark, out.cards_updated)
+
+
+def load_initial_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the four source tables as one set and load them only if all are valid."""
+    t = _tables(spark, folder)
+    store = loading.TableStore(spark, Workspace(spark, label="load").path("serving"))
+    return loading.load_initial_tables(t.customers, t.credit_card_types, t.cards, t.card_transactions, store)
+
+
+def load_stream_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and load the decision log as a typed, keyed table."""
+    store = loading.TableStore(spark, Workspace(spark, label="load").path("serving"))
+    return loading.load_stream_results(_tables(spark, folder).stream_transactions, store)
+
+
+def load_updated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and load settlement's three results as one set."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, label="load")
+    s = settlement.settle_log(t.stream_transactions, t.cards, t.customers, materialize=ws.write_parquet)
+    store = loading.TableStore(spark, ws.path("serving"))
+    return loading.load_updated_tables(s.customers_updated, s.cards_updated,
+                                       settlement.approve_pending(t.stream_transactions),
+                                       t.credit_card_types, store)
+
+
+def full_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, publish, authorize live, settle and serve; returns the settled cards."""
+    ws = Workspace(spark, label="cycle")
+    return pipeline.full_cycle(_tables(spark, folder), ws).cards_updated
+
+
+def full_cycle_staged_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The full cycle with the live decisions loaded into the serving store first."""
+    ws = Workspace(spark, label="cycle-staged")
+    return pipeline.full_cycle(_tables(spark, folder), ws, stage_decisions=True).cards_updated
+
+
+def monthly_settlement_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Authorize and settle month by month; the cards after the last month."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, label="monthly")
+    return pipeline.monthly_cycles(t.card_transactions, t.cards, t.customers, ws)
+
+
+def publish_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored transactions published as all-text JSON messages, ordered by event time."""
+    ws = Workspace(spark, label="publish-text")
+    topic = Topic(path=ws.path("topic"))
+    published = pipeline.publish_history(_tables(spark, folder).card_transactions, topic, all_text=True)
+    return published.select("position", "value")

@@ -26,7 +26,7 @@ ORDER_COLUMNS = ["card_id", "timestamp", "transaction_id"]
 
 @dataclass
 class Authorization:
-    decisions: DataFrame  # transaction columns, status, pending_balance, too_big, too_far
+    decisions: DataFrame  # transaction columns, status, pending_balance, too_big, too_far, fold_pos
     rejects: DataFrame    # transaction columns, reason
 
 
@@ -76,8 +76,10 @@ def prepare_for_fold(screened: DataFrame) -> DataFrame:
 
 def decisions_from_fold(folded: DataFrame, keep: list[str]) -> DataFrame:
     status = F.when(F.col("approved"), F.lit("pending")).otherwise(F.lit("declined"))
+    # fold_pos follows the fold order: partitions are key ranges, rows are sorted within them.
     return folded.select(*keep, status.alias("status"),
-                         from_cents(F.col("bal_c")).alias("pending_balance"), "too_big", "too_far")
+                         from_cents(F.col("bal_c")).alias("pending_balance"), "too_big", "too_far",
+                         F.monotonically_increasing_id().alias("fold_pos"))
 
 
 def authorize_history(txns: DataFrame, cards: DataFrame, customers: DataFrame,
@@ -96,3 +98,39 @@ def decision_table(auth: Authorization) -> DataFrame:
     """The decisions with the eight transaction columns, status and pending_balance."""
     return auth.decisions.select(*TRANSACTION_COLUMNS, "status", "pending_balance")
 
+
+
+# DuckDB reference for authorize_batch: the same fold as a recursive query
+# over the tables card_transactions, cards and customers.
+AUTHORIZE_BATCH_SQL = r"""
+WITH RECURSIVE prof AS (
+  SELECT c.card_id, c.credit_limit, c.current_balance,
+         nullif(regexp_extract(u.address, '(\S+)\s*$', 1), '') AS home_zip
+  FROM cards c LEFT JOIN customers u ON u.customer_id = c.customer_id
+), e AS (
+  SELECT t.transaction_id, t.card_id, t.merchant_name, t.timestamp, t.amount, t.location,
+         t.transaction_type, t.related_transaction_id, p.credit_limit,
+         abs(t.amount) * 2 >= p.credit_limit
+           OR NOT coalesce(length(p.home_zip) >= 5
+                           AND length(nullif(regexp_extract(t.location, '(\S+)\s*$', 1), '')) >= 5
+                           AND left(p.home_zip, 1)
+                               = left(nullif(regexp_extract(t.location, '(\S+)\s*$', 1), ''), 1), false)
+           AS screened,
+         row_number() OVER (PARTITION BY t.card_id
+                            ORDER BY t.timestamp NULLS FIRST, t.transaction_id) AS rn
+  FROM card_transactions t JOIN prof p ON p.card_id = t.card_id
+  WHERE t.amount IS NOT NULL AND p.credit_limit IS NOT NULL AND p.current_balance IS NOT NULL
+), f AS (
+  SELECT p.card_id, 0::BIGINT AS rn, p.current_balance::DECIMAL(18,2) AS bal, NULL::VARCHAR AS status
+  FROM prof p WHERE p.card_id IN (SELECT card_id FROM e)
+  UNION ALL
+  SELECT e.card_id, e.rn,
+         CASE WHEN e.screened OR f.bal + e.amount > e.credit_limit THEN f.bal ELSE f.bal + e.amount END,
+         CASE WHEN e.screened OR f.bal + e.amount > e.credit_limit THEN 'declined' ELSE 'pending' END
+  FROM f JOIN e ON e.card_id = f.card_id AND e.rn = f.rn + 1
+)
+SELECT e.transaction_id, e.card_id, e.merchant_name, e.timestamp, e.amount, e.location,
+       e.transaction_type, e.related_transaction_id, f.status,
+       CAST(f.bal AS DECIMAL(12,2)) AS pending_balance
+FROM f JOIN e ON e.card_id = f.card_id AND e.rn = f.rn
+"""

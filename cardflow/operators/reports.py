@@ -116,3 +116,33 @@ def settlement_summary(s: Settlement, cards: DataFrame) -> DataFrame:
             .select("customers_rescored", "cards_posted", "idle_cards",
                     F.coalesce("cards_cut", F.lit(0)).cast("long").alias("cards_cut"),
                     "posted_total", "approved_total"))
+
+
+def stream_card_balances(cards: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per decidable card: opening and final live balance, and decision counts."""
+    arrival = F.struct("publish_time", "topic_partition", "msg_offset")
+    per_card = decisions.groupBy("card_id").agg(
+        F.max_by("pending_balance", arrival).alias("last_balance"),
+        F.sum(F.when(F.col("status") == "pending", 1).otherwise(0)).alias("n_pending"),
+        F.sum(F.when(F.col("status") == "declined", 1).otherwise(0)).alias("n_declined"))
+    c = cards.where(F.col("credit_limit").isNotNull() & F.col("current_balance").isNotNull())
+    return (c.join(per_card, "card_id", "left")
+            .select("card_id", F.col("current_balance").alias("opening_balance"),
+                    F.coalesce("last_balance", "current_balance").alias("final_balance"),
+                    F.coalesce("n_pending", F.lit(0)).cast("long").alias("n_pending"),
+                    F.coalesce("n_declined", F.lit(0)).cast("long").alias("n_declined")))
+
+
+def stream_batch_differences(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """Ids whose first batch decision and first live decision differ in status or balance."""
+    b = batch.groupBy("transaction_id").agg(
+        F.min_by(F.struct("card_id", "status", "pending_balance"), F.col("fold_pos")).alias("b"))
+    arrival = F.struct("publish_time", "topic_partition", "msg_offset")
+    s = live.groupBy("transaction_id").agg(F.min_by(F.struct("status", "pending_balance"), arrival).alias("s"))
+    j = b.join(s, "transaction_id", "inner")
+    differs = ~(F.col("b.status").eqNullSafe(F.col("s.status"))
+                & F.col("b.pending_balance").eqNullSafe(F.col("s.pending_balance")))
+    return j.where(differs).select(
+        "transaction_id", F.col("b.card_id").alias("card_id"), F.col("b.status").alias("batch_status"),
+        F.col("b.pending_balance").alias("batch_balance"), F.col("s.status").alias("stream_status"),
+        F.col("s.pending_balance").alias("stream_balance"))

@@ -144,10 +144,18 @@ class Settlement:
 
 
 def settle(amounts: DataFrame, cards: DataFrame, customers: DataFrame,
-           policy: Policy = DEFAULT_POLICY) -> Settlement:
-    """Settle approved amounts (card_id, amount) against the input cards and customers."""
+           policy: Policy = DEFAULT_POLICY, materialize=None) -> Settlement:
+    """Settle approved amounts (card_id, amount) against the input cards and customers.
+
+    materialize(df, name), when given, writes the card totals and posted
+    cards once so that the three results do not recompute them.
+    """
     totals = card_totals(amounts)
+    if materialize is not None:
+        totals = materialize(totals, "card_totals")
     posted = post_balances(cards, totals)
+    if materialize is not None:
+        posted = materialize(posted, "posted_cards")
     utilization = customer_utilization(posted)
     adjustments = score_adjustment(utilization, policy)
     rescored = rescore_customers(customers, adjustments)
@@ -158,6 +166,6 @@ def settle(amounts: DataFrame, cards: DataFrame, customers: DataFrame,
 
 
 def settle_log(log: DataFrame, cards: DataFrame, customers: DataFrame,
-               policy: Policy = DEFAULT_POLICY) -> Settlement:
+               policy: Policy = DEFAULT_POLICY, materialize=None) -> Settlement:
     """Settle a text decision log: pending and approved lines count."""
-    return settle(approved_log_amounts(log), cards, customers, policy)
+    return settle(approved_log_amounts(log), cards, customers, policy, materialize)

@@ -134,3 +134,4 @@ SELECT e.transaction_id, e.card_id, e.merchant_name, e.timestamp, e.amount, e.lo
        CAST(f.bal AS DECIMAL(12,2)) AS pending_balance
 FROM f JOIN e ON e.card_id = f.card_id AND e.rn = f.rn
 """
+

@@ -83,3 +83,28 @@ def too_long_rows(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
     """Rows with any text column longer than its declared length."""
     cond = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths.items()])
     return df.where(cond)
+
+
+# DuckDB reference SQL over the source tables.
+PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS n_rows FROM {t} "
+    f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in [("customers", "customer_id"), ("credit_card_types", "card_type_id"), ("cards", "card_id"),
+                 ("card_transactions", "transaction_id"), ("stream_transactions", "transaction_id")])
+FOREIGN_KEY_CHECK_SQL = """
+SELECT 'cards.customer_id' AS constraint_name, card_id AS child_id, customer_id AS ref_value FROM cards
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'cards.card_type_id', card_id, card_type_id FROM cards
+WHERE card_type_id IS NOT NULL
+  AND card_type_id NOT IN (SELECT card_type_id FROM credit_card_types WHERE card_type_id IS NOT NULL)
+UNION ALL
+SELECT 'card_transactions.card_id', transaction_id, card_id FROM card_transactions
+WHERE card_id IS NOT NULL AND card_id NOT IN (SELECT card_id FROM cards WHERE card_id IS NOT NULL)
+"""
+PARSE_EVENT_TIME_SQL = r"""
+SELECT transaction_id, timestamp,
+       CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS event_time
+FROM stream_transactions
+"""

@@ -146,3 +146,29 @@ def stream_batch_differences(batch: DataFrame, live: DataFrame) -> DataFrame:
         "transaction_id", F.col("b.card_id").alias("card_id"), F.col("b.status").alias("batch_status"),
         F.col("b.pending_balance").alias("batch_balance"), F.col("s.status").alias("stream_status"),
         F.col("s.pending_balance").alias("stream_balance"))
+
+
+# DuckDB reference SQL over the source tables.
+CARDLESS_CUSTOMERS_SQL = """
+SELECT customer_id, name, credit_score FROM customers
+WHERE customer_id NOT IN (SELECT customer_id FROM cards WHERE customer_id IS NOT NULL)
+"""
+SAME_CARD_TIME_TIES_SQL = """
+SELECT card_id, timestamp, count(DISTINCT transaction_id) AS n_ids, count(*) AS n_rows,
+       min(transaction_id) AS first_id, max(transaction_id) AS last_id
+FROM card_transactions WHERE card_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY card_id, timestamp HAVING count(DISTINCT transaction_id) >= 2
+"""
+EVENT_TIME_ORDER_SQL = """
+SELECT card_id, row_number() OVER (PARTITION BY card_id ORDER BY timestamp NULLS FIRST, transaction_id) AS card_seq,
+       transaction_id, timestamp
+FROM card_transactions WHERE card_id IS NOT NULL
+"""
+NUMERIC_ID_ORDER_SQL = r"""
+SELECT row_number() OVER (ORDER BY
+         CASE WHEN regexp_full_match(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g') AS BIGINT) END NULLS FIRST,
+         transaction_id NULLS FIRST) AS position,
+       transaction_id, card_id, status
+FROM stream_transactions
+"""

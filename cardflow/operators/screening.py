@@ -66,3 +66,34 @@ def attach_profile(txns: DataFrame, profile: DataFrame, policy: Policy = DEFAULT
     t = t.withColumn("too_big", too_big(F.col("amount"), F.col("credit_limit"), policy))
     t = t.withColumn("too_far", ~location_ok(F.col("home_zip"), F.col("merchant_zip"), policy))
     return t.drop("_known")
+
+
+# DuckDB reference SQL over the tables customers, cards and card_transactions.
+_ZIP = r"nullif(regexp_extract({0}, '(\S+)\s*$', 1), '')"
+EXTRACT_ZIP_SQL = f"SELECT customer_id, {_ZIP.format('address')} AS home_zip FROM customers"
+CARD_PROFILE_SQL = f"""
+SELECT c.card_id, c.customer_id, {_ZIP.format('u.address')} AS home_zip, c.credit_limit,
+       c.current_balance AS opening_balance
+FROM cards c LEFT JOIN customers u ON u.customer_id = c.customer_id
+"""
+ENRICH_TRANSACTIONS_SQL = f"""
+SELECT t.*, {_ZIP.format('t.location')} AS merchant_zip, p.home_zip, p.credit_limit, p.opening_balance
+FROM card_transactions t JOIN ({CARD_PROFILE_SQL}) p ON p.card_id = t.card_id
+"""
+AMOUNT_SCREEN_SQL = """
+SELECT t.transaction_id, t.card_id, t.amount, c.credit_limit, abs(t.amount) * 2 >= c.credit_limit AS too_big
+FROM card_transactions t JOIN cards c ON c.card_id = t.card_id
+"""
+LOCATION_SCREEN_SQL = f"""
+SELECT transaction_id, card_id, home_zip, merchant_zip,
+       NOT coalesce(length(home_zip) >= 5 AND length(merchant_zip) >= 5
+                    AND left(home_zip, 1) = left(merchant_zip, 1), false) AS too_far
+FROM ({ENRICH_TRANSACTIONS_SQL})
+"""
+DECISION_REJECTS_SQL = """
+SELECT t.*, CASE WHEN c.card_id IS NULL THEN 'no_card' WHEN t.amount IS NULL THEN 'no_amount'
+                 WHEN c.credit_limit IS NULL THEN 'no_limit' WHEN c.current_balance IS NULL THEN 'no_balance'
+            END AS reason
+FROM card_transactions t LEFT JOIN cards c ON c.card_id = t.card_id
+WHERE c.card_id IS NULL OR t.amount IS NULL OR c.credit_limit IS NULL OR c.current_balance IS NULL
+"""

@@ -169,3 +169,115 @@ def settle_log(log: DataFrame, cards: DataFrame, customers: DataFrame,
                policy: Policy = DEFAULT_POLICY, materialize=None) -> Settlement:
     """Settle a text decision log: pending and approved lines count."""
     return settle(approved_log_amounts(log), cards, customers, policy, materialize)
+
+
+# DuckDB reference SQL of settlement over the tables stream_transactions,
+# cards and customers. One template, with the approved amounts as a
+# subquery, gives every step's result.
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+LOG_APPROVED_AMOUNTS_SQL = (
+    "SELECT CASE WHEN regexp_full_match(" + _TRIM.format("card_id") + r", '[+-]?[0-9]+') "
+    "THEN TRY_CAST(" + _TRIM.format("card_id") + " AS BIGINT) END AS card_id, "
+    "CASE WHEN regexp_full_match(" + _TRIM.format("amount") + r", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') "
+    "THEN TRY_CAST(round(TRY_CAST(" + _TRIM.format("amount") + " AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) END "
+    "AS amount FROM stream_transactions WHERE status IN ('pending', 'approved')"
+)
+
+
+def settlement_sql(amounts_sql: str, final: str) -> str:
+    """DuckDB query: settlement CTEs over the given approved amounts, then `final`."""
+    return f"""
+WITH amounts AS ({amounts_sql}),
+totals AS (
+  SELECT card_id, sum(amount) AS total, count(*) AS n_lines FROM amounts
+  WHERE card_id IS NOT NULL AND amount IS NOT NULL GROUP BY card_id
+),
+posted AS (
+  SELECT c.card_id, c.customer_id, c.card_type_id, c.card_number, c.expiration_date, c.credit_limit,
+         CAST(c.current_balance + coalesce(t.total, 0) AS DECIMAL(12,2)) AS current_balance, c.issue_date,
+         CAST(coalesce(t.total, 0) AS DECIMAL(22,2)) AS posted_total
+  FROM cards c LEFT JOIN totals t ON t.card_id = c.card_id
+),
+util AS (
+  SELECT customer_id, sum(current_balance) AS bal, sum(credit_limit) AS lim,
+         CASE WHEN sum(credit_limit) <> 0
+              THEN CAST(sum(current_balance) AS DOUBLE) / CAST(sum(credit_limit) AS DOUBLE) * 100 END AS pct
+  FROM posted GROUP BY customer_id
+),
+adj AS (
+  SELECT *, CAST(CASE WHEN lim IS NULL OR lim = 0 OR bal IS NULL THEN NULL
+              WHEN bal * 100 <= lim * 10 THEN 15 WHEN bal * 100 <= lim * 20 THEN 10
+              WHEN bal * 100 <= lim * 30 THEN 5 WHEN bal * 100 <= lim * 50 THEN -5
+              WHEN bal * 100 <= lim * 70 THEN -15 ELSE -25 END AS INTEGER) AS change
+  FROM util
+),
+rescored AS (
+  SELECT u.*, u.credit_score AS old_score, a.change, u.credit_score + a.change AS new_score
+  FROM customers u JOIN adj a ON a.customer_id = u.customer_id
+),
+changes AS (
+  SELECT p.*, r.change FROM posted p JOIN rescored r ON r.customer_id = p.customer_id
+),
+limits AS (
+  SELECT *, credit_limit AS old_limit,
+         CAST(CASE WHEN change IS NULL OR change >= 0 THEN credit_limit
+                   WHEN change <= -20 THEN round_even(credit_limit * 0.85, -2)
+                   WHEN change <= -10 THEN round_even(credit_limit * 0.90, -2)
+                   ELSE round_even(credit_limit * 0.95, -2) END AS DECIMAL(12,2)) AS new_limit
+  FROM changes
+)
+{final}
+"""
+
+
+CARDS_UPDATED_FINAL = ("SELECT card_id, customer_id, card_type_id, card_number, expiration_date, "
+                       "new_limit AS credit_limit, current_balance, issue_date FROM limits")
+CUSTOMERS_UPDATED_FINAL = ("SELECT customer_id, name, phone_number, address, email, new_score AS credit_score, "
+                           "annual_income FROM rescored")
+
+APPROVE_PENDING_SQL = """
+SELECT transaction_id, card_id, merchant_name, timestamp, amount, location, transaction_type,
+       related_transaction_id, CASE WHEN status = 'pending' THEN 'approved' ELSE status END AS status,
+       pending_balance
+FROM stream_transactions
+"""
+APPROVED_TRANSACTIONS_SQL = f"SELECT * FROM ({APPROVE_PENDING_SQL}) WHERE status = 'approved'"
+CARD_TOTALS_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, "SELECT card_id, total, n_lines FROM totals")
+POST_BALANCES_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, "SELECT * FROM posted")
+CUSTOMER_UTILIZATION_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, "SELECT customer_id, bal, lim, pct FROM util")
+SCORE_ADJUSTMENT_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL,
+                                      "SELECT customer_id, bal, lim, pct, change FROM adj")
+RESCORE_CUSTOMERS_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL,
+                                       "SELECT customer_id, old_score, change, new_score FROM rescored")
+CARD_SCORE_CHANGE_SQL = settlement_sql(
+    LOG_APPROVED_AMOUNTS_SQL, "SELECT card_id, customer_id, credit_limit, current_balance, change FROM changes")
+LIMIT_ADJUSTMENT_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL,
+                                      "SELECT card_id, change, old_limit, new_limit FROM limits")
+CARDS_UPDATED_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, CARDS_UPDATED_FINAL)
+CUSTOMERS_UPDATED_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, CUSTOMERS_UPDATED_FINAL)
+RESULT_PREVIEW_SQL = settlement_sql(LOG_APPROVED_AMOUNTS_SQL, CARDS_UPDATED_FINAL + " ORDER BY card_id LIMIT 5")
+IDLE_CARDS_SQL = settlement_sql(
+    LOG_APPROVED_AMOUNTS_SQL,
+    "SELECT card_id, customer_id, credit_limit, current_balance FROM cards "
+    "WHERE card_id NOT IN (SELECT card_id FROM totals)")
+LIMIT_CUTS_SQL = settlement_sql(
+    LOG_APPROVED_AMOUNTS_SQL,
+    "SELECT l.card_id, l.customer_id, l.change, l.old_limit, l.new_limit, l.current_balance AS posted_balance, "
+    "l.new_limit < l.current_balance AS below_balance, l.new_limit < t.credit_limit_min AS below_type_min "
+    "FROM limits l LEFT JOIN credit_card_types t ON t.card_type_id = l.card_type_id WHERE l.change < 0")
+SCORE_TIER_COUNTS_SQL = settlement_sql(
+    LOG_APPROVED_AMOUNTS_SQL,
+    "SELECT t.change, count(r.customer_id) AS n_customers, coalesce(sum(k.n), 0) AS n_cards "
+    "FROM (SELECT unnest([15, 10, 5, -5, -15, -25]) AS change) t "
+    "LEFT JOIN rescored r ON r.change = t.change "
+    "LEFT JOIN (SELECT customer_id, count(*) AS n FROM cards GROUP BY customer_id) k "
+    "ON k.customer_id = r.customer_id GROUP BY t.change "
+    "UNION ALL SELECT NULL, count(*), coalesce(sum(k.n), 0) FROM rescored r "
+    "LEFT JOIN (SELECT customer_id, count(*) AS n FROM cards GROUP BY customer_id) k "
+    "ON k.customer_id = r.customer_id WHERE r.change IS NULL HAVING count(*) > 0")
+SETTLEMENT_SUMMARY_SQL = settlement_sql(
+    LOG_APPROVED_AMOUNTS_SQL,
+    "SELECT (SELECT count(*) FROM rescored) AS customers_rescored, (SELECT count(*) FROM limits) AS cards_posted, "
+    "(SELECT count(*) FROM cards WHERE card_id NOT IN (SELECT card_id FROM totals)) AS idle_cards, "
+    "(SELECT count(*) FROM limits WHERE change < 0) AS cards_cut, "
+    "(SELECT sum(current_balance) FROM limits) AS posted_total, (SELECT sum(total) FROM totals) AS approved_total")

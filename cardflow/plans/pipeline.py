@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.messages import encode_transaction, encode_transaction_as_text
 from cardflow.operators import settlement
-from cardflow.operators.authorize import authorize_history, decision_table
+from cardflow.operators.authorize import AUTHORIZE_BATCH_SQL, authorize_history, decision_table
 from cardflow.operators.ordering import number_rows
 from cardflow.plans import loading
 from cardflow.schemas import CARDS, CUSTOMERS, DECISION_LOG_COLUMNS, TRANSACTION_COLUMNS
@@ -25,7 +25,11 @@ from cardflow.sources.topic import Topic, publish
 from cardflow.streaming import authorizer
 from cardflow.workspace import Workspace
 
-EVENT_ORDER = [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
+
+
+def event_order():
+    """(timestamp, transaction_id) ascending, nulls first."""
+    return [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
 def publish_history(txns: DataFrame, topic: Topic, all_text: bool = False) -> DataFrame:
@@ -37,7 +41,7 @@ def publish_history(txns: DataFrame, topic: Topic, all_text: bool = False) -> Da
     """
     value = encode_transaction_as_text() if all_text else encode_transaction()
     msgs = txns.select("card_id", "timestamp", "transaction_id", value.alias("value"))
-    numbered = number_rows(msgs, EVENT_ORDER, out="position")
+    numbered = number_rows(msgs, event_order(), out="position")
     out = numbered.select(
         F.lit(0).cast("int").alias("topic_partition"), (F.col("position") - 1).alias("msg_offset"),
         F.current_timestamp().alias("publish_time"), "value", "position",
@@ -139,3 +143,12 @@ def monthly_cycles(txns: DataFrame, cards: DataFrame, customers: DataFrame, ws:
         cur_cards = ws.write_parquet(s.cards_updated, f"cycle{i + 1}/cards")
         cur_customers = ws.write_parquet(s.customers_updated, f"cycle{i + 1}/customers")
     return cur_cards
+
+
+# DuckDB reference SQL: settlement of the decisions of the stored history.
+# Publishing in event order makes the live decisions equal the batch ones, so
+# the same query states the result of a full cycle.
+_PENDING_AMOUNTS_SQL = f"SELECT card_id, amount FROM ({AUTHORIZE_BATCH_SQL}) WHERE status = 'pending'"
+CREDIT_SCORE_AFTER_TRANSACTIONS_SQL = settlement.settlement_sql(_PENDING_AMOUNTS_SQL,
+                                                                settlement.CUSTOMERS_UPDATED_FINAL)
+FULL_CYCLE_SQL = settlement.settlement_sql(_PENDING_AMOUNTS_SQL, settlement.CARDS_UPDATED_FINAL)

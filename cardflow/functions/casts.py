@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.zips import SPACE_CLASS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-EVENT_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+PLAIN_DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+EVENT_TIME_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def trim_space(text: Column) -> Column:

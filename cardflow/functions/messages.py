@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cardflow.functions.casts import INTEGER_TEXT, event_time, text_to_cents_decimal, trim_space
 
-PRINTABLE_ASCII = r"^[\x20-\x7E]*$"
+PRINTABLE_ASCII = r"\A[\x20-\x7E]*\z"
 
 # Short escapes of JSON string characters; any other character outside
 # U+0020..U+007E becomes a lowercase \uXXXX escape (two for code points above U+FFFF).

@@ -40,6 +40,6 @@ def text_to_cents_decimal(text: Column, trim: bool = True) -> Column:
 
 def event_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text to TIMESTAMP_NTZ; impossible or other text is null."""
-    parts = [F.regexp_extract(text, EVENT_TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(*parts)
+    p = F.split(text, "[-: ]")
+    ts = F.try_make_timestamp_ntz(*[p.getItem(i).try_cast("int") for i in range(6)])
     return F.when(text.rlike(EVENT_TIME_TEXT), ts)

@@ -9,7 +9,7 @@ amounts as JSON numbers or as text, missing values as null or empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,38 +99,40 @@ MESSAGE_FIELDS = T.StructType([
 ])
 
 
-def decode_transaction(value: Column) -> Column:
-    """Struct of the typed transaction fields and a problem code.
+def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds the typed transaction fields and a problem code decoded from column `value`.
 
     problem is 'empty' for a null value, 'malformed' when the value is not a
     JSON object, 'bad_id' when transaction_id is missing or not an integer,
     and null when the message decodes; the other fields are null unless it
-    decodes. An absent amount key means 0.00.
+    decodes. An absent amount key means 0.00. The JSON is parsed once, in
+    its own projection, and the fields are read from the parsed struct.
     """
-    keys = F.json_object_keys(value)
-    f = F.from_json(value, MESSAGE_FIELDS)
-    tid_text = trim_space(f["transaction_id"])
-    tid = F.when(tid_text.rlike(INTEGER_TEXT), tid_text.try_cast("bigint"))
-    problem = (F.when(value.isNull(), F.lit("empty"))
-               .when(keys.isNull(), F.lit("malformed"))
-               .when(tid.isNull(), F.lit("bad_id")))
-    ok = problem.isNull()
+    parsed = df.select("*", F.from_json(F.col(value), MESSAGE_FIELDS).alias("_f"),
+                       F.json_object_keys(F.col(value)).alias("_keys"))
+    tid_text = trim_space(F.col("_f.transaction_id"))
+    staged = parsed.select("*", F.when(tid_text.rlike(INTEGER_TEXT), tid_text.try_cast("bigint")).alias("_tid"))
+    problem = (F.when(F.col(value).isNull(), F.lit("empty"))
+               .when(F.col("_keys").isNull(), F.lit("malformed"))
+               .when(F.col("_tid").isNull(), F.lit("bad_id")))
+    staged = staged.select("*", problem.alias("problem"))
+    ok = F.col("problem").isNull()
 
     def text(name):
-        return F.when(ok, F.nullif(f[name], F.lit("")))
+        return F.when(ok, F.nullif(F.col(f"_f.{name}"), F.lit("")))
 
-    card_text = trim_space(f["card_id"])
-    amount = F.when(~F.array_contains(keys, "amount"), F.lit(0).cast("decimal(12,2)")).otherwise(
-        text_to_cents_decimal(f["amount"]))
-    return F.struct(
-        F.when(ok, tid).alias("transaction_id"),
+    card_text = trim_space(F.col("_f.card_id"))
+    amount = F.when(~F.array_contains(F.col("_keys"), "amount"), F.lit(0).cast("decimal(12,2)")).otherwise(
+        text_to_cents_decimal(F.col("_f.amount")))
+    fields = [
+        F.when(ok, F.col("_tid")).alias("transaction_id"),
         F.when(ok & card_text.rlike(INTEGER_TEXT), card_text.try_cast("bigint")).alias("card_id"),
         text("merchant_name").alias("merchant_name"),
-        F.when(ok, event_time(f["timestamp"])).alias("timestamp"),
+        F.when(ok, event_time(F.col("_f.timestamp"))).alias("timestamp"),
         F.when(ok, amount).alias("amount"),
         text("location").alias("location"),
         text("transaction_type").alias("transaction_type"),
         text("related_transaction_id").alias("related_transaction_id"),
-        problem.alias("problem"),
-    )
-
+    ]
+    keep = [c for c in df.columns]
+    return staged.select(*keep, *fields, "problem")

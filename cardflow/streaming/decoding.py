@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.messages import decode_transaction
+from cardflow.functions.messages import decode_frame
 from cardflow.schemas import TRANSACTION_COLUMNS
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded transaction columns and problem code."""
-    d = messages.select("topic_partition", "msg_offset", "publish_time", "value",
-                        decode_transaction(F.col("value")).alias("m"))
-    return d.select("topic_partition", "msg_offset", "publish_time", "value",
-                    *[F.col(f"m.{c}").alias(c) for c in TRANSACTION_COLUMNS], F.col("m.problem").alias("problem"))
+    d = decode_frame(messages.select("topic_partition", "msg_offset", "publish_time", "value"))
+    return d.select("topic_partition", "msg_offset", "publish_time", "value", *TRANSACTION_COLUMNS, "problem")
 
 
 def decoded_transactions(messages: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from cardflow.functions.zips import location_ok
 from cardflow.operators.screening import attach_profile, home_zips, too_big
 from cardflow.operators.screening import card_profile as profile_of
 from cardflow.operators.screening import enrich_transactions as enrich
-from cardflow.schemas import TRANSACTION_COLUMNS
+from cardflow.schemas import DECISION_LOG_COLUMNS, TRANSACTION_COLUMNS
 from cardflow.plans import loading, pipeline
 from cardflow.schemas import CUSTOMERS
 from cardflow.sources.csv_files import read_typed_csv, write_csv
@@ -257,11 +257,14 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_id_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Decision-log lines numbered by transaction id read as a number."""
+    """Decision-log lines numbered by transaction id read as a number.
+
+    Lines with equal numbers (or none) follow their text, column by column.
+    """
     log = _tables(spark, folder).stream_transactions
-    keyed = log.select("transaction_id", "card_id", "status",
-                       text_to_long(F.col("transaction_id")).alias("_id"))
-    numbered = number_rows(keyed, [F.col("_id").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()])
+    keyed = log.withColumn("_id", text_to_long(F.col("transaction_id")))
+    order = [F.col("_id").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in DECISION_LOG_COLUMNS]
+    numbered = number_rows(keyed, order)
     return numbered.select("position", "transaction_id", "card_id", "status")
 
 

@@ -168,7 +168,9 @@ NUMERIC_ID_ORDER_SQL = r"""
 SELECT row_number() OVER (ORDER BY
          CASE WHEN regexp_full_match(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
               THEN TRY_CAST(regexp_replace(transaction_id, '^\s+|\s+$', '', 'g') AS BIGINT) END NULLS FIRST,
-         transaction_id NULLS FIRST) AS position,
+         transaction_id NULLS FIRST, card_id NULLS FIRST, merchant_name NULLS FIRST, timestamp NULLS FIRST,
+         amount NULLS FIRST, location NULLS FIRST, transaction_type NULLS FIRST,
+         related_transaction_id NULLS FIRST, status NULLS FIRST, pending_balance NULLS FIRST) AS position,
        transaction_id, card_id, status
 FROM stream_transactions
 """

@@ -64,7 +64,7 @@ def _plain_decode(v):
 
 
 def test_problem_codes_match_plain_json(spark):
-    odd = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         odd = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     msgs = SourceTables(spark, odd).transaction_messages

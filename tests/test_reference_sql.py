@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime
 import decimal
+import os
 
 import duckdb
 import pytest
@@ -68,19 +69,33 @@ def _bag(rows):
     return collections.Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+# sf0.01, and the small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
-    return con
+def ducks():
+    cons = {}
+    for name in FOLDERS:
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+        if not os.path.isdir(folder):
+            continue
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        cons[name] = (folder, con)
+    return cons
 
 
+@pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_reference_sql(spark, ducks, folder_name, name):
+    if folder_name not in ducks:
+        pytest.skip(f"no {folder_name} tables")
+    folder, duck = ducks[folder_name]
     job, sql = CASES[name]
-    got = job(spark, sf001).collect()
+    got = job(spark, folder).collect()
     want = duck.execute(sql).fetchall()
     assert len(got) == len(want)
     g, w = _bag(got), _bag(want)

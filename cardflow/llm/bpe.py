@@ -119,7 +119,7 @@ class Codec:
             rows.append([w for k, part in enumerate(parts) for w in ([part] if k % 2 else self.split.findall(part))])
         special = {token: np.array([i], "<u4").tobytes() for token, i in self.added.items()}
         self.words.update(special)
-        if fresh := list({w for row in rows for w in row} - self.words.keys()):
+        if fresh := list({w for row in rows for w in row if w not in self.words}):
             self.learn(fresh)
         ids_of = self.words.__getitem__
         return [b"".join(map(ids_of, row)) for row in rows]

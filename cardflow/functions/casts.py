@@ -13,7 +13,7 @@ from cardflow.functions.zips import SPACE_CLASS
 
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 PLAIN_DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-EVENT_TIME_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+EVENT_TIME_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def trim_space(text: Column) -> Column:
@@ -31,10 +31,10 @@ def text_to_cents_decimal(text: Column, trim: bool = True) -> Column:
     """Plain decimal text to DECIMAL(12,2), rounded half away from zero.
 
     No exponent, digit grouping, decimal comma or NaN; a value that does not
-    fit DECIMAL(12,2) is null.
+    fit DECIMAL(12,2) is null. The third decimal alone decides the rounding.
     """
     t = trim_space(text) if trim else text
-    wide = t.try_cast("decimal(38,18)")
+    wide = F.regexp_replace(t, r"(\.[0-9]{3})[0-9]+\z", "$1").try_cast("decimal(38,18)")
     return F.when(t.rlike(PLAIN_DECIMAL_TEXT), F.round(wide, 2).try_cast("decimal(12,2)"))
 
 
@@ -43,3 +43,8 @@ def event_time(text: Column) -> Column:
     p = F.split(text, "[-: ]")
     ts = F.try_make_timestamp_ntz(*[p.getItem(i).try_cast("int") for i in range(6)])
     return F.when(text.rlike(EVENT_TIME_TEXT), ts)
+
+
+def event_time_text(time: Column) -> Column:
+    """A TIMESTAMP_NTZ as 'yyyy-MM-dd HH:mm:ss', whatever the session's time zone."""
+    return F.substring(time.cast("string"), 1, 19)

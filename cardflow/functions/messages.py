@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardflow.functions.casts import INTEGER_TEXT, event_time, text_to_cents_decimal, trim_space
+from cardflow.functions.casts import INTEGER_TEXT, event_time, event_time_text, text_to_cents_decimal, trim_space
 
 PRINTABLE_ASCII = r"\A[\x20-\x7E]*\z"
 
@@ -50,7 +50,7 @@ def encode_transaction(row: dict[str, Column] | None = None) -> Column:
         return F.col(name) if row is None else row[name]
 
     amount_text = F.when(col("amount").isNotNull(), col("amount").cast("decimal(12,2)").cast("string"))
-    time_text = F.date_format(col("timestamp"), "yyyy-MM-dd HH:mm:ss")
+    time_text = event_time_text(col("timestamp"))
     fields = [
         ("transaction_id", _json_number(col("transaction_id"))),
         ("card_id", _json_number(col("card_id"))),
@@ -84,7 +84,7 @@ def encode_transaction_as_text(row: dict[str, Column] | None = None) -> Column:
     for i, name in enumerate(names):
         c = col(name)
         if name == "timestamp":
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = event_time_text(c)
         text = F.coalesce(c.cast("string"), F.lit(""))
         parts.append(F.lit(("{" if i == 0 else ", ") + f'"{name}": '))
         parts.append(json_string(text))
@@ -99,6 +99,16 @@ MESSAGE_FIELDS = T.StructType([
 ])
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether text is one strict JSON value with nothing after it; objects that repeat a key are not.
+
+    In brackets, trailing text breaks the list and a second value lengthens it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    item = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    return item(0).isNotNull() & item(1).isNull()
+
+
 def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the typed transaction fields and a problem code decoded from column `value`.
 
@@ -113,7 +123,7 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     tid_text = trim_space(F.col("_f.transaction_id"))
     staged = parsed.select("*", F.when(tid_text.rlike(INTEGER_TEXT), tid_text.try_cast("bigint")).alias("_tid"))
     problem = (F.when(F.col(value).isNull(), F.lit("empty"))
-               .when(F.col("_keys").isNull(), F.lit("malformed"))
+               .when(F.col("_keys").isNull() | ~is_one_json_value(F.col(value)), F.lit("malformed"))
                .when(F.col("_tid").isNull(), F.lit("bad_id")))
     staged = staged.select("*", problem.alias("problem"))
     ok = F.col("problem").isNull()

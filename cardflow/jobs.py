@@ -112,6 +112,11 @@ def decline_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return reports.decline_reasons(_written_decisions(spark, folder))
 
 
+def customer_decline_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each customer's transactions are declined, and why, to find holders whose limits or regions do not fit."""
+    return reports.customer_decline_rates(_written_decisions(spark, folder), _tables(spark, folder).cards)
+
+
 def decision_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows against rejects, pending and declined decisions."""
     t = _tables(spark, folder)
@@ -199,6 +204,11 @@ def limit_cuts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.limit_cuts(_settled(spark, folder).limits, t.credit_card_types)
 
 
+def card_limit_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """What every card can still spend before and after the limit cuts, to check cuts that end below the balance."""
+    return reports.card_limit_headroom(_settled(spark, folder).limits)
+
+
 def idle_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Cards with no approved log line."""
     t = _tables(spark, folder)
@@ -338,7 +348,7 @@ def decision_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_decision_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages the live authorizer sets aside, with the reason."""
     ws = _live(spark, folder, "rejects")
-    return spark.read.parquet(ws.path("rejects"))
+    return authorizer.read_decisions(spark, ws.path("rejects"))
 
 
 def _monitor(spark: SparkSession, folder: str, build, label: str) -> DataFrame:
@@ -363,14 +373,14 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_card_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's running balance and decision counts after the whole topic."""
     ws = _live(spark, folder, "balances")
-    decisions = spark.read.parquet(ws.path("decisions"))
+    decisions = authorizer.read_decisions(spark, ws.path("decisions"))
     return reports.stream_card_balances(_tables(spark, folder).cards, decisions)
 
 
 def stream_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose first live decision differs from the first batch decision."""
     ws = _live(spark, folder, "differences")
-    live = spark.read.parquet(ws.path("decisions"))
+    live = authorizer.read_decisions(spark, ws.path("decisions"))
     batch = _written_decisions(spark, folder)
     return reports.stream_batch_differences(batch, live)
 

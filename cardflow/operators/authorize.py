@@ -52,10 +52,12 @@ def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
     ordered = (prepared.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("chunk", F.spark_partition_id()))
     ordered = ordered.checkpoint(eager=True)
-    summaries = [r.asDict() for r in ordered.mapInArrow(fold.summarize_chunks, fold.SUMMARY_SCHEMA).collect()]
+    narrow = ordered.select("chunk", "card_id", "amount_c", "limit_c", "open_c", "screened")
+    summaries = [r.asDict() for r in narrow.mapInArrow(fold.summarize_chunks, fold.SUMMARY_SCHEMA).collect()]
 
     def exact_end(requests):
-        rows = ordered.mapInArrow(fold.first_segment_ends(requests),
+        asked = narrow.where(F.col("chunk").isin(list(requests)))
+        rows = asked.mapInArrow(fold.first_segment_ends(requests),
                                   "chunk int, card_id long, end_c long").collect()
         return {r["chunk"]: r["end_c"] for r in rows}
 

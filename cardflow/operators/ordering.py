@@ -2,134 +2,36 @@
 
 A window with no PARTITION BY, or one partitioned by a hot card, runs in a
 single task. Here rows are range-partitioned on the sort key instead and
-sorted within partitions; each partition reports its row count (and the
-counts of the card segments at its edges), and the offsets of earlier
-partitions, a list bounded by the partition count, number every row exactly.
+sorted within partitions, where Spark numbers them. The sizes of the earlier
+partitions, a list bounded by the partition count, turn that into positions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardflow._shipping import ship_by_value
-
-
-def _ordered(df: DataFrame, order: list, num_chunks: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-            .withColumn("_chunk", F.spark_partition_id())).checkpoint(eager=True)
-
-
-def _edge_counts(key: str | None):
-    """Per partition: row count, and the key and size of its first and last key runs."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = None
-        total = 0
-        first_key = last_key = None
-        first_n = last_n = 0
-        first_open = True
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            if chunk is None:
-                chunk = rb.column("_chunk")[0].as_py()
-            total += n
-            if key is None:
-                continue
-            keys = rb.column(key).to_numpy(zero_copy_only=False)
-            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            bounds = np.concatenate(([0], change, [n]))
-            for s, e in zip(bounds[:-1], bounds[1:]):
-                k = int(keys[s])
-                if last_key is not None and k == last_key:
-                    last_n += int(e - s)
-                else:
-                    if last_key is not None:
-                        first_open = False
-                    last_key, last_n = k, int(e - s)
-                    if first_key is None:
-                        first_key = k
-                if first_open:
-                    first_n = last_n
-        if chunk is None:
-            return
-        yield pa.RecordBatch.from_pydict({
-            "chunk": [chunk], "total": [total], "first_key": [first_key], "first_n": [first_n],
-            "last_key": [last_key], "last_n": [last_n]},
-            schema=pa.schema([("chunk", pa.int32()), ("total", pa.int64()), ("first_key", pa.int64()),
-                              ("first_n", pa.int64()), ("last_key", pa.int64()), ("last_n", pa.int64())]))
-    return run
-
-
-EDGE_SCHEMA = "chunk int, total long, first_key long, first_n long, last_key long, last_n long"
-
-
-def _number(offsets: dict, key: str | None, out: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pos = None
-        cur = None
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            chunk = rb.column("_chunk")[0].as_py()
-            if key is None:
-                if pos is None:
-                    pos = offsets.get(chunk, 0)
-                seq = np.arange(pos + 1, pos + n + 1, dtype=np.int64)
-                pos += n
-            else:
-                keys = rb.column(key).to_numpy(zero_copy_only=False)
-                seq = np.empty(n, dtype=np.int64)
-                change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-                bounds = np.concatenate(([0], change, [n]))
-                for s, e in zip(bounds[:-1], bounds[1:]):
-                    k = keys[s]
-                    if cur is None or k != cur[0]:
-                        start = offsets.get((chunk, int(k)), 0) if cur is None else 0
-                        cur = [k, start]
-                    seq[s:e] = np.arange(cur[1] + 1, cur[1] + (e - s) + 1)
-                    cur[1] += e - s
-            yield rb.append_column(out, pa.array(seq, pa.int64()))
-    return run
+#: monotonically_increasing_id keeps the partition above this bit and the row's place below.
+PLACE_BITS = 33
 
 
 def number_rows(df: DataFrame, order: list, out: str = "position", key: str | None = None,
                 num_chunks: int | None = None) -> DataFrame:
     """Adds `out`, numbering rows from 1 in `order`; per value of `key` when given.
 
-    With key, order must start with key and key must be a non-null BIGINT.
+    With key, order must start with key and key must be non-null.
     """
-    ordered = _ordered(df, order, num_chunks)
-    edges = sorted((r.asDict() for r in ordered.mapInArrow(_edge_counts(key), EDGE_SCHEMA).collect()),
-                   key=lambda r: r["chunk"])
-    offsets: dict = {}
+    n = num_chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_id", F.monotonically_increasing_id())).checkpoint()
+    chunk = F.shiftright("_id", PLACE_BITS).cast("int")
+    sizes = {r["chunk"]: r["count"] for r in ordered.groupBy(chunk.alias("chunk")).count().collect()}
+    earlier = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
+    place = F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    numbered = ordered.withColumn(out, F.get(F.array(*[F.lit(x).cast("long") for x in earlier]), chunk) + place + 1).drop("_id")
     if key is None:
-        run = 0
-        for r in edges:
-            offsets[r["chunk"]] = run
-            run += r["total"]
-    else:
-        carried = {}
-        for r in edges:
-            k = r["first_key"]
-            if k in carried:
-                offsets[(r["chunk"], k)] = carried[k]
-            single = r["first_key"] == r["last_key"] and r["first_n"] == r["total"]
-            if single:
-                carried = {k: carried.get(k, 0) + r["total"]}
-            else:
-                carried = {r["last_key"]: r["last_n"]}
-    schema = T.StructType(ordered.schema.fields + [T.StructField(out, T.LongType())])
-    return ordered.mapInArrow(_number(offsets, key, out), schema).drop("_chunk")
-
-
-ship_by_value(__name__)
+        return numbered
+    firsts = numbered.groupBy(key).agg(F.min(out).alias("_first"))
+    return numbered.join(firsts, key).withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first").select(*df.columns, out)

@@ -43,12 +43,6 @@ def conform_decision_log(log: DataFrame) -> DataFrame:
     return log.select(*typed, bad_columns.alias("bad_columns"))
 
 
-def split_valid(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines, rejected lines) of a conformed log."""
-    return (conformed.where(F.col("bad_columns").isNull()),
-            conformed.where(F.col("bad_columns").isNotNull()))
-
-
 def key_problems(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Null or repeated key values of one table, with their row counts."""
     counts = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -79,12 +73,6 @@ def foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def too_long_rows(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
-    """Rows with any text column longer than its declared length."""
-    cond = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths.items()])
-    return df.where(cond)
-
-
 # DuckDB reference SQL over the source tables.
 PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS n_rows FROM {t} "

@@ -35,6 +35,27 @@ def decline_reasons(decisions: DataFrame) -> DataFrame:
                     F.coalesce("amount_total", F.lit(0)).cast("decimal(22,2)").alias("amount_total")))
 
 
+def customer_decline_rates(decisions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per card owner: decided and declined rows, and the declined ones' shares by reason (null when none)."""
+    per_card = decisions.groupBy("card_id", outcome(F.col("status"), F.col("too_big"), F.col("too_far")).alias("outcome")).count()
+    owned = per_card.join(cards.select("card_id", "customer_id"), "card_id")
+    of = lambda reason: F.coalesce(F.sum(F.when(F.col("outcome") == reason, F.col("count"))), F.lit(0))
+    reasons = {"amount": "declined_amount", "location": "declined_location", "limit": "declined_limit"}
+    counts = owned.groupBy("customer_id").agg(F.sum("count").alias("n_decided"), *[of(o).alias(r) for r, o in reasons.items()])
+    declined = F.col("amount") + F.col("location") + F.col("limit")
+    share = lambda r: F.when(declined > 0, F.col(r) / declined).alias(f"{r}_share")
+    return counts.select("customer_id", "n_decided", declined.alias("n_declined"), (declined / F.col("n_decided")).alias("decline_rate"),
+                         *map(share, reasons))
+
+
+def card_limit_headroom(limits: DataFrame) -> DataFrame:
+    """Per settled card: room between limit and posted balance before and after the limit cuts."""
+    room = lambda limit: (F.col(limit) - F.col("current_balance")).cast("decimal(13,2)")
+    below = F.coalesce((F.col("change") < 0) & (room("new_limit") < 0), F.lit(False))
+    return limits.select("card_id", "customer_id", "old_limit", "new_limit", F.col("current_balance").alias("posted_balance"),
+                         room("old_limit").alias("headroom_before"), room("new_limit").alias("headroom"), below.alias("cut_below_balance"))
+
+
 def decision_reconciliation(txns: DataFrame, rejects: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row: input rows, rejected, pending, declined and distinct ids."""
     inputs = txns.agg(F.count(F.lit(1)).alias("input_rows"),

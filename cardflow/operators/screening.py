@@ -41,13 +41,6 @@ def too_big(amount, credit_limit, policy: Policy = DEFAULT_POLICY):
     return F.abs(amount) * policy.amount_limit_divisor >= credit_limit
 
 
-def screen(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Adds too_big and too_far to enriched transactions."""
-    return (enriched
-            .withColumn("too_big", too_big(F.col("amount"), F.col("credit_limit"), policy))
-            .withColumn("too_far", ~location_ok(F.col("home_zip"), F.col("merchant_zip"), policy)))
-
-
 def reject_reason(card_known, amount, credit_limit, opening_balance):
     """First failing check of a row the authorizer cannot decide, else null."""
     return (F.when(~F.coalesce(card_known, F.lit(False)), F.lit("no_card"))

@@ -56,10 +56,10 @@ def card_totals(amounts: DataFrame) -> DataFrame:
 
 
 def post_balances(cards: DataFrame, totals: DataFrame) -> DataFrame:
-    """Cards with current_balance replaced by opening balance + approved total."""
+    """Cards with current_balance replaced by opening balance + approved total; a balance that does not fit raises."""
     t = totals.select("card_id", "total")
     posted_total = F.coalesce(F.col("total"), F.lit(0).cast("decimal(22,2)"))
-    balance = (F.col("current_balance") + posted_total).try_cast("decimal(12,2)")
+    balance = (F.col("current_balance") + posted_total).cast("decimal(12,2)")
     return (cards.join(t, "card_id", "left")
             .select(*[balance.alias(c) if c == "current_balance" else F.col(c) for c in CARD_COLUMNS],
                     posted_total.cast("decimal(22,2)").alias("posted_total")))

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.casts import text_to_long
 from cardflow.operators.quality import conform_decision_log
-from cardflow.schemas import TEXT_LENGTHS
+from cardflow.schemas import DECISION_LOG_LENGTHS, TEXT_LENGTHS
 
 
 class TableStore:
@@ -26,7 +27,14 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        """Replace all rows of a table; columns go to those of the same name, in the table's order."""
+        try:
+            columns = self.read(name).columns
+        except AnalysisException:  # a new table takes over df's columns
+            columns = df.columns
+        if sorted(columns) != sorted(df.columns):
+            raise ValueError(f"{name} has the columns {columns}, not {df.columns}")
+        df.select(*columns).write.mode("overwrite").parquet(f"{self.root}/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
@@ -101,6 +109,20 @@ def load_stream_results(log: DataFrame, store: TableStore | None) -> DataFrame:
     return _finish(spark, summaries, [("stream_transactions", typed.drop("bad_columns"))], store)
 
 
+def stage_decisions(decisions: DataFrame, store: TableStore) -> DataFrame:
+    """Load live decisions as the table live_decisions and return it read back.
+
+    A transaction can be delivered twice, so the key is the message's topic
+    position; a repeated position raises. Over-long text is kept and named in too_long.
+    """
+    long = [F.when(F.length(F.col(c).cast("string")) > n, F.lit(c)) for c, n in DECISION_LOG_LENGTHS.items()]
+    store.replace("live_decisions", decisions.withColumn("too_long", F.nullif(F.concat_ws(",", *long), F.lit(""))))
+    staged = store.read("live_decisions")
+    if not staged.groupBy("topic_partition", "msg_offset").count().where("count > 1").isEmpty():
+        raise ValueError("two live decisions share a topic position")
+    return staged
+
+
 def load_updated_tables(customers_updated: DataFrame, cards_updated: DataFrame, batch_transactions: DataFrame,
                         card_types: DataFrame, store: TableStore | None) -> DataFrame:
     """Validate settlement's three results as a set; write them, parents first, only if valid."""

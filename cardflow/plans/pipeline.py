@@ -92,7 +92,7 @@ def full_cycle(tables, ws: Workspace, stage_decisions: bool = False) -> CycleRes
     """Load, publish in time order, authorize live, settle the decisions and load the results.
 
     With stage_decisions the live decisions are first loaded into the serving
-    store as a text decision log and settled from there.
+    store, keyed by topic position, and settled from there.
     """
     spark = ws.spark
     store = loading.TableStore(spark, ws.path("serving"))
@@ -105,14 +105,10 @@ def full_cycle(tables, ws: Workspace, stage_decisions: bool = False) -> CycleRes
                               quarantine_sink=ws.path("quarantine"))
     decisions = authorizer.read_decisions(spark, ws.path("decisions"))
     if stage_decisions:
-        log = decisions.select(*[F.col(c).cast("string").alias(c) for c in DECISION_LOG_COLUMNS])
-        staged = loading.load_stream_results(log, store).first()["loaded"]
-        source = store.read("stream_transactions") if staged else decisions
-        amounts = settlement.pending_decision_amounts(source)
-    else:
-        amounts = settlement.pending_decision_amounts(decisions)
+        decisions = loading.stage_decisions(decisions, store)
+    amounts = settlement.pending_decision_amounts(decisions)
     s = settlement.settle(amounts, tables.cards, tables.customers, materialize=ws.write_parquet)
-    batch = decisions.select(*[F.col(c).cast("string").alias(c) for c in DECISION_LOG_COLUMNS])
+    batch = settlement.approve_pending(decisions.select(*[F.col(c).cast("string").alias(c) for c in DECISION_LOG_COLUMNS]))
     write_csv(s.cards_updated, ws.path("cards_updated"))
     write_csv(s.customers_updated, ws.path("customers_updated"))
     updated = loading.load_updated_tables(s.customers_updated, s.cards_updated, batch,
@@ -128,15 +124,20 @@ def monthly_cycles(txns: DataFrame, cards: DataFrame, customers: DataFrame, ws:
     customers are written as tables of the run and read back, which also
     cuts the lineage between months.
     """
-    month = F.date_trunc("month", F.col("timestamp").cast("timestamp"))
+    month = F.trunc(F.col("timestamp").cast("date"), "month")
     months = [r[0] for r in txns.where(F.col("timestamp").isNotNull()).select(month.alias("m"))
               .distinct().orderBy("m").collect()]
+    start = lambda m: F.lit(f"{m} 00:00:00").cast("timestamp_ntz")
     cur_cards, cur_customers = cards, customers
     if not months:
         return cards.select(*settlement.CARD_COLUMNS)
-    tagged = txns.withColumn("_m", F.coalesce(month, F.lit(months[0])))
     for i, m in enumerate(months):
-        rows = tagged.where(F.col("_m") == F.lit(m)).select(*TRANSACTION_COLUMNS)
+        within = F.col("timestamp") >= start(m)
+        if i + 1 < len(months):
+            within = within & (F.col("timestamp") < start(months[i + 1]))
+        if i == 0:
+            within = within | F.col("timestamp").isNull()
+        rows = txns.where(within).select(*TRANSACTION_COLUMNS)
         decisions = ws.write_parquet(decision_table(authorize_history(rows, cur_cards, cur_customers)),
                                      f"cycle{i + 1}/decisions")
         s = settlement.settle(settlement.pending_decision_amounts(decisions), cur_cards, cur_customers)

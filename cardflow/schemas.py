@@ -67,11 +67,6 @@ MESSAGES = T.StructType([
 DECISION_LOG_COLUMNS = TRANSACTION_COLUMNS + ["status", "pending_balance"]
 DECISION_LOG = T.StructType([T.StructField(c, T.StringType()) for c in DECISION_LOG_COLUMNS])
 
-DECISIONS = T.StructType(TRANSACTIONS.fields + [
-    T.StructField("status", T.StringType()),
-    T.StructField("pending_balance", MONEY),
-])
-
 # Declared text lengths of the loaded tables (characters).
 TEXT_LENGTHS = {
     "customers": {"name": 255, "phone_number": 50, "address": 500, "email": 255},
@@ -85,14 +80,6 @@ TEXT_LENGTHS = {
 DECISION_LOG_LENGTHS = {c: 50 for c in DECISION_LOG_COLUMNS}
 DECISION_LOG_LENGTHS.update({"merchant_name": 255, "location": 500})
 
-PRIMARY_KEYS = {
-    "customers": "customer_id",
-    "credit_card_types": "card_type_id",
-    "cards": "card_id",
-    "card_transactions": "transaction_id",
-    "stream_transactions": "transaction_id",
-}
-
 # (constraint name, child table, child key, reference column, parent table, parent key)
 FOREIGN_KEYS = [
     ("cards.customer_id", "cards", "card_id", "customer_id", "customers", "customer_id"),

@@ -75,7 +75,7 @@ def late_messages(decoded: DataFrame) -> DataFrame:
         "topic_partition", "msg_offset", "publish_time", "card_id", "timestamp")
     late = rows.groupBy("card_id").applyInPandasWithState(
         _late_in_group, LATE_OUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    seconds = F.unix_seconds(F.col("seen_max").cast("timestamp")) - F.unix_seconds(F.col("timestamp").cast("timestamp"))
+    seconds = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("seen_max"))
     return late.select("topic_partition", "msg_offset", "card_id", "timestamp", "seen_max",
                        seconds.cast("long").alias("late_seconds"))
 

@@ -243,8 +243,11 @@ def credit_score_after_transactions(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------- data quality
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The decision log cast to its declared types, with the columns that failed."""
-    return quality.conform_decision_log(_tables(spark, folder).stream_transactions)
+    """The decision log cast to its declared types; valid and rejected lines are written as two tables and read back."""
+    ws = Workspace(spark, label="conform")
+    typed = ws.write_parquet(quality.conform_decision_log(_tables(spark, folder).stream_transactions), "typed")
+    valid = ws.write_parquet(typed.where("bad_columns is null"), "valid")
+    return valid.union(ws.write_parquet(typed.where("bad_columns is not null"), "rejected"))
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,16 @@ def customer_decline_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_decline_rates(_written_decisions(spark, folder), _tables(spark, folder).cards)
 
 
+def monthly_card_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """A statement for every card and month: balances, purchases, refunds and declined transactions."""
+    return reports.monthly_statements(_written_decisions(spark, folder))
+
+
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passed refund traced to its purchase, to find refunds without one or beyond the amount paid."""
+    return reports.refund_reconciliation(_written_decisions(spark, folder))
+
+
 def decision_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows against rejects, pending and declined decisions."""
     t = _tables(spark, folder)
@@ -323,10 +333,11 @@ def subscribe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(ws.path("transactions"))
 
 
-def _live(spark: SparkSession, folder: str, label: str) -> Workspace:
+def _live(spark: SparkSession, folder: str, label: str, cards: DataFrame | None = None) -> Workspace:
+    """Authorize the whole topic live, from the stored cards unless others are given."""
     t = _tables(spark, folder)
     ws = Workspace(spark, label=label)
-    authorizer.run_authorizer(spark, _table_topic(spark, folder), t.cards, t.customers,
+    authorizer.run_authorizer(spark, _table_topic(spark, folder), t.cards if cards is None else cards, t.customers,
                               sink=ws.path("decisions"), checkpoint=ws.path("checkpoint"),
                               rejects_sink=ws.path("rejects"), quarantine_sink=ws.path("quarantine"))
     return ws
@@ -380,6 +391,20 @@ def stream_card_balances(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stream_card_balances(_tables(spark, folder).cards, decisions)
 
 
+def live_available_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each card can still spend now: the settled decision log and the live topic together."""
+    settled = Workspace(spark, label="settled").write_parquet(_settled(spark, folder).cards_updated, "cards_updated")
+    ws = _live(spark, folder, "available", settled)
+    return reports.available_credit(settled, authorizer.read_decisions(spark, ws.path("decisions")))
+
+
+def settle_served_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The cards after settling the topic's live decisions, each transaction once however often it was sent."""
+    t = _tables(spark, folder)
+    ws = _live(spark, folder, "served")
+    return pipeline.settle_served(authorizer.read_decisions(spark, ws.path("decisions")), t.cards, t.customers, ws)
+
+
 def stream_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose first live decision differs from the first batch decision."""
     ws = _live(spark, folder, "differences")

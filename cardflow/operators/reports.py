@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.casts import text_to_long
+from cardflow.operators.authorize import AUTHORIZE_BATCH_SQL
 from cardflow.operators.settlement import Settlement
 from cardflow.policy import DEFAULT_POLICY, Policy
 
@@ -56,6 +58,55 @@ def card_limit_headroom(limits: DataFrame) -> DataFrame:
                          room("old_limit").alias("headroom_before"), room("new_limit").alias("headroom"), below.alias("cut_below_balance"))
 
 
+def _money(c):
+    return F.coalesce(c, F.lit(0)).cast("decimal(22,2)")
+
+
+def monthly_statements(decisions: DataFrame) -> DataFrame:
+    """Per card and calendar month with a decision: balances before and after, purchases, refunds and counts.
+
+    Rows without a time are decided first and form a statement with a null month.
+    """
+    passed, amount = F.col("status") == "pending", F.col("amount")
+    months = decisions.groupBy("card_id", F.trunc(F.col("timestamp").cast("date"), "month").alias("month")).agg(
+        _money(F.sum(F.when(passed & (amount > 0), amount))).alias("purchases"),
+        _money(F.sum(F.when(passed & (amount <= 0), amount))).alias("refunds"),
+        F.max_by("pending_balance", "fold_pos").alias("closing_balance"),
+        F.count_if(passed).alias("n_pending"), F.count_if(~passed).alias("n_declined"))
+    opening = (F.col("closing_balance") - F.col("purchases") - F.col("refunds")).cast("decimal(12,2)")
+    return months.select("card_id", "month", opening.alias("opening_balance"), "purchases", "refunds", "closing_balance", "n_pending", "n_declined")
+
+
+def refund_reconciliation(decisions: DataFrame) -> DataFrame:
+    """Every passed refund with the purchase it names and a finding: ok, or the first thing that is wrong with it.
+
+    Each transaction counts once, by its first decision.
+    """
+    first = decisions.groupBy("transaction_id").agg(
+        F.min_by(F.struct("card_id", "amount", "related_transaction_id", "status"), "fold_pos").alias("d")).select("transaction_id", "d.*")
+    refunds = (first.where((F.col("status") == "pending") & (F.col("amount") < 0))
+               .select("transaction_id", "card_id", "amount", text_to_long(F.col("related_transaction_id")).alias("purchase_id")))
+    refunded = refunds.where("purchase_id is not null").groupBy("purchase_id", F.col("card_id").alias("paid_card")).agg(_money(-F.sum("amount")).alias("total"))
+    purchases = (first.where("amount > 0")
+                 .select(F.col("transaction_id").alias("purchase_id"), F.col("card_id").alias("paid_card"), F.col("amount").alias("paid"), F.col("status").alias("paid_status"))
+                 .join(refunded, ["purchase_id", "paid_card"], "left"))
+    finding = (F.when(F.col("purchase_id").isNull(), "no_reference").when(F.col("paid_card").isNull(), "not_found")
+               .when(F.col("paid_card") != F.col("card_id"), "other_card").when(F.col("paid_status") == "declined", "declined")
+               .when(F.col("total") > F.col("paid"), "too_much").otherwise("ok"))
+    same_card = F.col("paid_card") == F.col("card_id")
+    return refunds.join(purchases, "purchase_id", "left").select(
+        "transaction_id", "card_id", "amount", "purchase_id", F.when(same_card, F.col("paid")).alias("purchase_amount"),
+        F.when(same_card, F.col("total")).alias("refunded_total"), finding.alias("finding"))
+
+
+def available_credit(cards: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per settled card: limit, settled balance, what live decisions added, and what is left to spend."""
+    spent = decisions.where("status = 'pending'").groupBy("card_id").agg(F.sum("amount").alias("spent"))
+    left = (F.col("credit_limit") - F.col("current_balance") - F.col("pending_total")).cast("decimal(22,2)")
+    return (cards.join(spent, "card_id", "left").withColumn("pending_total", _money(F.col("spent")))
+            .select("card_id", "customer_id", "credit_limit", F.col("current_balance").alias("settled_balance"), "pending_total", left.alias("available")))
+
+
 def decision_reconciliation(txns: DataFrame, rejects: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row: input rows, rejected, pending, declined and distinct ids."""
     inputs = txns.agg(F.count(F.lit(1)).alias("input_rows"),
@@ -180,6 +231,40 @@ SELECT card_id, timestamp, count(DISTINCT transaction_id) AS n_ids, count(*) AS
 FROM card_transactions WHERE card_id IS NOT NULL AND timestamp IS NOT NULL
 GROUP BY card_id, timestamp HAVING count(DISTINCT transaction_id) >= 2
 """
+MONTHLY_STATEMENTS_SQL = f"""
+WITH m AS (
+  SELECT card_id, CAST(date_trunc('month', timestamp) AS DATE) AS month,
+         coalesce(sum(amount) FILTER (status = 'pending' AND amount > 0), 0) AS purchases,
+         coalesce(sum(amount) FILTER (status = 'pending' AND amount <= 0), 0) AS refunds,
+         count(*) FILTER (status = 'pending') AS n_pending, count(*) FILTER (status = 'declined') AS n_declined
+  FROM ({AUTHORIZE_BATCH_SQL}) GROUP BY ALL
+), r AS (
+  SELECT m.*, c.current_balance + sum(purchases + refunds) OVER (PARTITION BY m.card_id ORDER BY month NULLS FIRST) AS closing
+  FROM m JOIN cards c ON c.card_id = m.card_id
+)
+SELECT card_id, month, closing - purchases - refunds AS opening_balance, purchases, refunds, closing AS closing_balance, n_pending, n_declined
+FROM r
+"""
+# Copies of a transaction are decided one after another, so the first one passed if any did.
+REFUND_RECONCILIATION_SQL = rf"""
+WITH d AS (
+  SELECT transaction_id, any_value(card_id) AS card_id, any_value(amount) AS amount, max(status) AS status,
+         any_value(regexp_replace(related_transaction_id, '^\s+|\s+$', '', 'g')) AS named
+  FROM ({AUTHORIZE_BATCH_SQL}) GROUP BY transaction_id
+), refunds AS (
+  SELECT transaction_id, card_id, amount, CASE WHEN regexp_full_match(named, '[+-]?[0-9]+') THEN TRY_CAST(named AS BIGINT) END AS purchase_id
+  FROM d WHERE status = 'pending' AND amount < 0
+)
+SELECT r.transaction_id, r.card_id, r.amount, r.purchase_id,
+       CASE WHEN p.card_id = r.card_id THEN p.amount END AS purchase_amount,
+       CASE WHEN p.card_id = r.card_id THEN t.total END AS refunded_total,
+       CASE WHEN r.purchase_id IS NULL THEN 'no_reference' WHEN p.card_id IS NULL THEN 'not_found'
+            WHEN p.card_id <> r.card_id THEN 'other_card' WHEN p.status = 'declined' THEN 'declined'
+            WHEN t.total > p.amount THEN 'too_much' ELSE 'ok' END AS finding
+FROM refunds r LEFT JOIN d p ON p.transaction_id = r.purchase_id AND p.amount > 0
+LEFT JOIN (SELECT purchase_id, card_id, -sum(amount) AS total FROM refunds GROUP BY ALL) t
+  ON t.purchase_id = r.purchase_id AND t.card_id = r.card_id
+"""
 EVENT_TIME_ORDER_SQL = """
 SELECT card_id, row_number() OVER (PARTITION BY card_id ORDER BY timestamp NULLS FIRST, transaction_id) AS card_seq,
        transaction_id, timestamp

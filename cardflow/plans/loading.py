@@ -123,6 +123,20 @@ def stage_decisions(decisions: DataFrame, store: TableStore) -> DataFrame:
     return staged
 
 
+def serve_decisions(decisions: DataFrame, store: TableStore) -> DataFrame:
+    """Write the table served_decisions, keyed by transaction_id, and return it read back.
+
+    A transaction that was sent again keeps its earliest decision; later ones
+    go to the table later_deliveries and are never settled.
+    """
+    arrival = F.struct("publish_time", "topic_partition", "msg_offset")
+    first = decisions.groupBy("transaction_id").agg(F.min_by(F.struct(*decisions.columns), arrival).alias("d")).select("d.*")
+    store.replace("served_decisions", first)
+    served = store.read("served_decisions")
+    store.replace("later_deliveries", decisions.join(served, ["topic_partition", "msg_offset"], "left_anti"))
+    return served
+
+
 def load_updated_tables(customers_updated: DataFrame, cards_updated: DataFrame, batch_transactions: DataFrame,
                         card_types: DataFrame, store: TableStore | None) -> DataFrame:
     """Validate settlement's three results as a set; write them, parents first, only if valid."""

@@ -117,6 +117,17 @@ def full_cycle(tables, ws: Workspace, stage_decisions: bool = False) -> CycleRes
                        read_customers_csv(spark, ws.path("customers_updated")), updated)
 
 
+def settle_served(decisions: DataFrame, cards: DataFrame, customers: DataFrame, ws: Workspace) -> DataFrame:
+    """Serve live decisions, one for each transaction, settle from the served table and serve the results; returns the cards."""
+    store = loading.TableStore(ws.spark, ws.path("serving"))
+    served = loading.serve_decisions(decisions, store)
+    s = settlement.settle(settlement.pending_decision_amounts(served), cards, customers, materialize=ws.write_parquet)
+    store.replace("customers_updated", s.customers_updated)
+    store.replace("cards_updated", s.cards_updated)
+    store.replace("batch_transactions", settlement.approve_pending(served))
+    return store.read("cards_updated")
+
+
 def monthly_cycles(txns: DataFrame, cards: DataFrame, customers: DataFrame, ws: Workspace) -> DataFrame:
     """Authorize and settle month by month; returns the cards after the last month.
 

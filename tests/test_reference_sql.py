@@ -23,6 +23,8 @@ CASES = {
     "decision_rejects": (jobs.decision_rejects, screening.DECISION_REJECTS_SQL),
     "authorize_batch": (jobs.authorize_batch, authorize.AUTHORIZE_BATCH_SQL),
     "event_time_order": (jobs.event_time_order, reports.EVENT_TIME_ORDER_SQL),
+    "monthly_card_statements": (jobs.monthly_card_statements, reports.MONTHLY_STATEMENTS_SQL),
+    "refund_reconciliation": (jobs.refund_reconciliation, reports.REFUND_RECONCILIATION_SQL),
     "numeric_id_order": (jobs.numeric_id_order, reports.NUMERIC_ID_ORDER_SQL),
     "cardless_customers": (jobs.cardless_customers, reports.CARDLESS_CUSTOMERS_SQL),
     "same_card_time_ties": (jobs.same_card_time_ties, reports.SAME_CARD_TIME_TIES_SQL),

@@ -135,7 +135,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """
     sound = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = vectors.select("vec_id", F.when(sound, F.col("embedding").cast("array<double>")).alias("vector"))
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    exact = F.col("embedding").cast(kind if kind == "array<float>" else "array<double>")  # single precision moves as it is, and is compared in double
+    rows = vectors.select("vec_id", F.when(sound, exact).alias("vector"))
     classes = (rows.filter(F.col("vector").isNotNull()).groupBy("vector").agg(F.count("*").alias("size"), F.min("vec_id").alias("first"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     found = near_links(classes.select("node", "vector", "size"), cosine).checkpoint()

@@ -46,7 +46,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
     starts = (lines.repartitionByRange("h1", "h2", "salt")
               .withColumn("first", F.coalesce(F.lag("doc").over(stream) != F.col("doc"), F.lit(True))).filter("first"))
     common = (starts.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos")).alias("origin"))
-              .filter(F.col("n") >= min_docs).drop("n"))
+              .filter(F.col("n") >= min_docs).drop("n").checkpoint())  # apart from the join, so that Spark can split a frequent line
     dropped = lines.join(common, ["h1", "h2"])
     if keep_first:
         dropped = dropped.filter(F.struct("doc", "pos") != F.col("origin"))

@@ -46,14 +46,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def spread_groups(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
-    """rows with columns part, low and high, so that no (key, low, high) holds much over 2 * limit rows.
+    """rows of groups of two or more, with columns part, low and high, so that no (key, low, high) holds much over 2 * limit rows.
 
     A larger group is dealt into parts, and each pair of parts meets in a cell
     of its own; two rows of one group always meet in the cell of their parts.
     """
-    large = (rows.groupBy(key).agg(F.count("*").alias("n")).filter(F.col("n") > limit)
-             .select(key, F.ceil(F.col("n") / limit).cast("int").alias("parts")))
-    dealt = (rows.join(large, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    shared = (rows.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1")
+              .select(key, F.ceil(F.col("n") / limit).cast("int").alias("parts")).checkpoint())  # apart from the join, so that Spark can split a large group
+    dealt = (rows.join(shared, key)
              .withColumn("part", F.pmod(F.xxhash64(F.lit(7), F.col(item)), F.col("parts")).cast("int")))
     return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other"))

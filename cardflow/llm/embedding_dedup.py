@@ -1,10 +1,11 @@
 """Near-duplicate vectors by cross-polytope hashing.
 
 A vector is rotated pseudo-randomly with sign flips and fast Hadamard
-transforms, and hashed to the nearest signed axis. Each table joins two such
-hashes, and a vector also enters the buckets of its next nearest axes. Pairs
-that meet in a bucket are verified by their cosine. Identical vectors are one
-class, and links are counted where they are found, so no pair leaves a task.
+transforms, and hashed to the nearest signed axis. Each table joins three such
+hashes, and a vector also enters the buckets of its next nearest axes. Only
+vectors that share a bucket move, and pairs that meet in one are verified by
+their cosine. Identical vectors are one class, and links are counted where they
+are found, so no pair leaves a task.
 """
 
 from __future__ import annotations
@@ -24,61 +25,108 @@ from cardflow.llm.columns import read
 ship_by_value(__name__)
 ship_by_value(components.__name__)
 
-TABLES, SEED = 8, 42
-#: Ranks of the first and second hash's axes that make a table's buckets.
-PROBES = ((0, 0), (1, 0), (0, 1), (1, 1))
+TABLES, SEED = 12, 42
+#: Ranks of the hashes' axes that make a table's buckets: all nearest, or one hash's next nearest.
+PROBES = ((0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1))
+#: An odd multiplier that spreads bucket numbers over 32 bits; buckets that fall together only bring needless comparisons.
+SPREAD = 0x9E3779B97F4A7C15
 CELL = 1024
+#: Near pairs that a task holds before it counts them.
+PAIRS = 1 << 20
 
 
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Rows of x after one Hadamard transform for each row of signs; their width is a power of two."""
-    n = x.shape[1]
+    """Columns of x after one Hadamard transform for each row of signs, unscaled; their height is a power of two."""
+    n, count = x.shape
     for flips in signs:
-        x, h = x * flips, 1
+        x, h = x * flips[:, None], 1
         while h < n:
-            x = x.reshape(-1, n // (2 * h), 2, h)
-            x = np.stack((x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]), 2)
+            halves = x.reshape(n // (2 * h), 2, h * count)
+            x = np.stack((halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]), 1)
             h *= 2
-        x = x.reshape(-1, n) / np.sqrt(n)
+        x = x.reshape(n, count)
     return x
 
 
-def buckets(x: np.ndarray) -> np.ndarray:
-    """The buckets of every row of x, len(PROBES) for each table."""
+def nearest_axes(y: np.ndarray) -> np.ndarray:
+    """The nearest and the next nearest signed axis of every column of y."""
+    size, column, out = np.abs(y), np.arange(y.shape[1]), []
+    for _ in range(2):
+        top = size.argmax(0)
+        out.append(2 * top + (y[top, column] < 0))
+        size[top, column] = -1
+    return np.array(out, np.uint64)
+
+
+def buckets(x: np.ndarray, block: int = 512) -> np.ndarray:
+    """The buckets of every row of x, len(PROBES) for each table; a block of rows stays in the processor's cache."""
     size = x.shape[1]
     width = 1 << max(size - 1, 1).bit_length()
-    padded = np.zeros((len(x), width))
-    padded[:, :size] = x
-    flips = np.random.default_rng(SEED).choice((-1.0, 1.0), (TABLES, 2, 3, width))
-    out = np.empty((len(x), TABLES, len(PROBES)), np.int64)
-    for t in range(TABLES):
-        axes = []
-        for signs in flips[t]:
-            y = rotate(padded, signs)
-            near = np.argsort(-np.abs(y), 1, kind="stable")[:, :2]
-            axes.append(2 * near + (np.take_along_axis(y, near, 1) < 0))
-        for p, (a, b) in enumerate(PROBES):
-            out[:, t, p] = ((size * TABLES + t) * 2 * width + axes[0][:, a]) * 2 * width + axes[1][:, b]
+    flips = np.random.default_rng(SEED).choice((-1.0, 1.0), (TABLES, len(PROBES[0]), 3, width))
+    out = np.empty((len(x), TABLES, len(PROBES)), np.int32)
+    for at in range(0, len(x), block):
+        rows = x[at: at + block]
+        padded = np.zeros((width, len(rows)))
+        padded[:size] = (rows / np.abs(rows).max(1, keepdims=True)).T
+        for t in range(TABLES):
+            axes = [nearest_axes(rotate(padded, signs)) for signs in flips[t]]
+            for p, ranks in enumerate(PROBES):
+                bucket = np.full(len(rows), size * TABLES + t, np.uint64)
+                for axis, rank in zip(axes, ranks):
+                    bucket = bucket * np.uint64(2 * width) + axis[rank]
+                out[at: at + block, t, p] = (bucket * np.uint64(SPREAD) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return out.reshape(len(x), -1)
 
 
-def _compare(v: np.ndarray, keys: np.ndarray, part: np.ndarray, apart: bool, bucket: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one bucket that are near enough and have no earlier bucket in common."""
-    a, b = np.nonzero(np.triu(v @ v.T >= cosine, 1))
-    if apart:
-        a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-    first = np.zeros(len(a), bool)
-    for at in range(0, len(a), 1 << 16):
-        x, y = (keys[side[at: at + (1 << 16)]].reshape(-1, TABLES, len(PROBES)) for side in (a, b))
-        met = np.where((x[:, :, :, None] == y[:, :, None, :]).any(3), x, np.iinfo(np.int64).max)
-        first[at: at + (1 << 16)] = met.reshape(len(x), -1).min(1) == bucket
-    return a[first], b[first]
-
-
-def near_links(classes: DataFrame, cosine: float) -> DataFrame:
-    """classes (node, vector, size) as (node, links, root): links met in one cell, counted, and a node they lead to."""
-
-    @F.pandas_udf("array<long>")
+def _near_pairs(v: np.ndarray, cell: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs a < b of unit vectors in v that lie in one cell and are near enough; cell's equal rows stand together."""
+    edges = np.flatnonzero(np.concatenate(([True], (cell[1:] != cell[:-1]).any(1), [True]))).tolist()
+    held, a, b = 0, [], []
+    for low, high in zip(edges, edges[1:]):
+        if high - low > 1:
+            x, y = np.nonzero(v[low:high] @ v[low:high].T >= cosine)
+            a.append(x + low)
+            b.append(y + low)
+            held += len(x)
+        if held > PAIRS or high == len(v) and a:
+            x, y = np.concatenate(a), np.concatenate(b)
+            yield x[x < y], y[x < y]
+            held, a, b = 0, [], []
+
+
+def _first_met(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The least bucket that two vectors with the keys x and y have in common in a table, row by row."""
+    x, y = (k.reshape(-1, TABLES, len(PROBES)) for k in (x, y))
+    met = np.where((x[:, :, :, None] == y[:, :, None, :]).any(3), x, np.iinfo(x.dtype).max)
+    return met.reshape(len(x), -1).min(1)
+
+
+def _links(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """node, links and root of the rows of whole cells that link; a pair counts in the first bucket that it shares."""
+    cell, part, size, node = (frame[c].to_numpy() for c in (["bucket", "low", "high"], "part", "size", "node"))
+    links, label = np.zeros(len(frame), np.int64), np.arange(len(frame))
+    lengths = frame["vector"].map(len).to_numpy()
+    for n in np.unique(lengths):
+        at = np.flatnonzero(lengths == n)
+        v, keys = np.stack(frame["vector"].to_numpy()[at]).astype(float), np.stack(frame["keys"].to_numpy()[at])
+        v /= np.abs(v).max(1, keepdims=True)
+        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        for pairs in _near_pairs(v, cell[at], cosine):
+            for start in range(0, len(pairs[0]), 1 << 16):
+                x, y = (side[start: start + (1 << 16)] for side in pairs)
+                first = _first_met(keys[x], keys[y]) == cell[at[x], 0]
+                a, b = at[x[first]], at[y[first]]
+                apart = (cell[a, 1] == cell[a, 2]) | (part[a] != part[b])
+                a, b = a[apart], b[apart]
+                components.merge_labels(label, a, b)
+                links += (np.bincount(a, size[b], len(frame)) + np.bincount(b, size[a], len(frame))).astype(np.int64)
+    return pd.DataFrame({"node": node, "links": links, "root": node[label]})[links > 0]
+
+
+def with_buckets(classes: DataFrame) -> DataFrame:
+    """classes (vector) with `keys`, the buckets of each vector."""
+
+    @F.pandas_udf("array<int>")
     def hashes(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
         lengths = vectors.map(len)
@@ -87,27 +135,16 @@ def near_links(classes: DataFrame, cosine: float) -> DataFrame:
             out.iloc[at] = list(buckets(np.stack(vectors.iloc[at].to_list()).astype(float)))
         return out
 
-    keyed = classes.withColumn("keys", hashes("vector"))
-    rows = keyed.withColumn("bucket", F.explode(F.array_distinct("keys")))
-    cells = components.spread_groups(rows, "bucket", "node", CELL)
+    return classes.withColumn("keys", hashes("vector"))
+
+
+def near_links(classes: DataFrame, cosine: float) -> DataFrame:
+    """classes (node, vector, size, keys) as (node, links, root): links met in one cell, counted, and a node they lead to."""
+    cells = components.spread_groups(classes.select("node", F.explode(F.array_distinct("keys")).alias("bucket")), "bucket", "node", CELL)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def cells_of(frame: pd.DataFrame) -> pa.RecordBatch:
-            found = []
-            for (bucket, low, high), cell in frame.groupby(["bucket", "low", "high"], sort=False):
-                if len(cell) < 2:
-                    continue
-                v = np.stack(cell["vector"].to_list()).astype(float)
-                v /= np.abs(v).max(1, keepdims=True)
-                v /= np.linalg.norm(v, axis=1, keepdims=True)
-                a, b = _compare(v, np.stack(cell["keys"].to_list()), cell["part"].to_numpy(), low != high, bucket, cosine)
-                if len(a):
-                    size, node, label = cell["size"].to_numpy(), cell["node"].to_numpy(), np.arange(len(cell))
-                    components.merge_labels(label, a, b)
-                    links = np.bincount(a, size[b], len(cell)) + np.bincount(b, size[a], len(cell))
-                    found.append(pd.DataFrame({"node": node, "links": links.astype(int), "root": node[label]})[links > 0])
-            none = pd.DataFrame({k: pd.Series(dtype="int64") for k in ("node", "links", "root")})
-            return pa.RecordBatch.from_pandas(pd.concat(found) if found else none, preserve_index=False)
+        def links_of(frame: pd.DataFrame) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pandas(_links(frame, cosine), preserve_index=False)
 
         rest = pd.DataFrame()
         for batch in batches:
@@ -115,13 +152,14 @@ def near_links(classes: DataFrame, cosine: float) -> DataFrame:
             if len(rest):
                 last = rest[["bucket", "low", "high"]].iloc[-1]  # its cell may go on in the next batch
                 goes_on = (rest[["bucket", "low", "high"]] == last).all(axis=1)
-                yield cells_of(rest[~goes_on])
+                if not goes_on.all():
+                    yield links_of(rest[~goes_on])
                 rest = rest[goes_on]
         if len(rest):
-            yield cells_of(rest)
+            yield links_of(rest)
 
     cell = ["bucket", "low", "high"]
-    return (cells.select("node", "vector", "size", "keys", "part", *cell).repartition(*cell).sortWithinPartitions(*cell)
+    return (cells.join(classes, "node").select("node", "vector", "size", "keys", "part", *cell).repartition(*cell).sortWithinPartitions(*cell)
             .mapInArrow(verify, "node long, links long, root long"))
 
 
@@ -138,9 +176,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     kind = vectors.schema["embedding"].dataType.simpleString()
     exact = F.col("embedding").cast(kind if kind == "array<float>" else "array<double>")  # single precision moves as it is, and is compared in double
     rows = vectors.select("vec_id", F.when(sound, exact).alias("vector"))
-    classes = (rows.filter(F.col("vector").isNotNull()).groupBy("vector").agg(F.count("*").alias("size"), F.min("vec_id").alias("first"))
-               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    found = near_links(classes.select("node", "vector", "size"), cosine).checkpoint()
+    classes = with_buckets(rows.filter(F.col("vector").isNotNull()).groupBy("vector").agg(F.count("*").alias("size"), F.min("vec_id").alias("first"))
+                           .withColumn("node", F.monotonically_increasing_id())).checkpoint()
+    found = near_links(classes.select("node", "vector", "size", "keys"), cosine).checkpoint()
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components.connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     grouped = (classes.join(counts, "node", "left").join(roots, "node", "left")

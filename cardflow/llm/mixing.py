@@ -82,7 +82,8 @@ def draw(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     leaves = corpus.groupBy("node").agg(F.sum("tokens").alias("tokens")).select("node.*", "tokens")
     plan = leaf_budgets(leaves, mixture).filter("tokens > 0").select(
         "node", F.floor(F.col("budget") / F.col("tokens")).alias("epochs"), "budget", F.col("tokens").alias("leaf_tokens"))
-    plan = plan.select("node", "epochs", (F.col("budget") - F.col("epochs") * F.col("leaf_tokens")).alias("rest"))
+    plan = (plan.select("node", "epochs", (F.col("budget") - F.col("epochs") * F.col("leaf_tokens")).alias("rest"))
+            .checkpoint())  # apart from the join, so that Spark can split a large source
     seeded = (corpus.join(plan, "node").withColumn("turn", F.xxhash64(F.lit(mixture.seed), "epochs", "doc"))
               .withColumn("slice", F.shiftrightunsigned("turn", 64 - SLICE_BITS)))
     earlier = Window.partitionBy("node").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,13 +5,13 @@ from ordinary ones. What a class rarely holds falls back to counts that both
 share, so word forms that were never seen still score by their parts. A
 passage's evidence is the difference of the two log-likelihoods per word, and a
 document is as toxic as its most toxic passage. A logistic curve, fitted on
-documents that the counts leave out, turns that into a probability.
+documents that the counts leave out, turns that into a probability. Counts and
+the evidence of every word stay in Spark tables, so no letter sequence is too rare to count.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,90 +19,111 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow._shipping import ship_by_value
-from cardflow.llm.columns import read
+from cardflow.llm.columns import read, row_key
 
 ship_by_value(__name__)
 
-TERM = r"[^\W\d_]+"
-JAVA_TERM = r"[\p{L}\p{M}]+"
+TERM = r"[\p{L}\p{M}]+"
 ORDER, START, END = 5, "^", "$"
-#: A worker forgets its scored words when it holds so many; that costs time, never results.
-CACHED_WORDS = 500_000
+#: Workers hold the evidence of so many of the most frequent words; that of others is joined to the documents. Results are the same.
+COMMON_WORDS = 50_000
 
 
 @dataclass(frozen=True)
 class ToxicityPolicy:
-    """max_grams bounds the model that workers hold: the most frequent letter sequences stay.
+    """weight: how many letters the counts that both classes share stand for, so what one text happens to hold tells little."""
 
-    Sequences that occur fewer than `least` times in the labelled texts tell nothing about a class.
-    """
-
-    max_grams: int = 500_000
-    least: int = 5
     discount: float = 0.75
+    weight: float = 5.0
     passage: int = 12
     threshold: float = 0.3
 
 
-def shared_probabilities(grams: list[str], discount: float) -> dict[str, float]:
-    """P(last letter | the letters before it) of every gram, from the variety of letters before its endings."""
-    levels = [set(grams)]
-    while len(next(iter(levels[-1]), "")) > 1:
-        levels.append({g[1:] for g in levels[-1]})
-    letters = max(len(levels[-1]), 1)
-    known: dict[str, float] = {}
-    for longer, level in zip(reversed(levels[:-1]), reversed(levels[1:])):
-        count = Counter(g[1:] for g in longer)
-        total, kinds = Counter(), Counter()
-        for g, n in count.items():
-            total[g[:-1]] += n
-            kinds[g[:-1]] += 1
-        known |= {g: (count[g] - discount + discount * kinds[g[:-1]] * known.get(g[1:], 1 / letters)) / total[g[:-1]] for g in level}
-    return {g: known.get(g[1:], 1 / letters) for g in levels[0]}
-
-
-def gram_evidence(grams: list[str], counts: np.ndarray, discount: float) -> dict[str, float]:
-    """log P(last letter | before, toxic) - log P(.., ordinary) for grams with their counts in (ordinary, toxic) texts."""
-    shared = shared_probabilities(grams, discount)
-    total, kinds = {}, {}
-    for g, n in zip(grams, counts):
-        total[g[:-1]] = total.get(g[:-1], 0) + n
-        kinds[g[:-1]] = kinds.get(g[:-1], 0) + (n > 0)
-    held = np.array([total[g[:-1]] for g in grams]).reshape(-1, 2)
-    spare = discount * np.array([kinds[g[:-1]] for g in grams]).reshape(-1, 2)
-    backed = np.array([shared[g] for g in grams])[:, None]
-    p = np.where(held > 0, (np.maximum(counts - discount, 0) + spare * backed) / np.maximum(held, 1), backed)
-    return dict(zip(grams, (np.log(p[:, 1]) - np.log(p[:, 0])).tolist()))
-
-
-def text_evidence(text: str | None, grams: dict[str, float], words: dict[str, float], passage: int) -> tuple[float, float]:
-    """The evidence per word of the most toxic passage and of the whole text; zeros without words. `words` keeps scored words."""
-    row = re.findall(TERM, (text or "").lower())
-    if not row:
-        return 0.0, 0.0
-    for word in {w for w in row if w not in words}:
-        spelled = START * (ORDER - 1) + word + END
-        words[word] = sum(grams.get(spelled[i: i + ORDER], 0.0) for i in range(len(word) + 1))
-    steps = np.concatenate(([0.0], np.cumsum([words[w] for w in row])))
-    n = min(passage, len(row))
-    return float((steps[n:] - steps[:-n]).max() / passage), float(steps[-1] / len(row))
-
-
-def learn(labelled: DataFrame, policy: ToxicityPolicy = ToxicityPolicy()) -> dict[str, float]:
-    """The evidence of every letter sequence of labelled (text, toxic), from counts over all its rows."""
-    by_class = [F.sum(F.when(F.col("toxic") == c, 1).otherwise(0)).alias(f"n_{c}") for c in (0, 1)]
-    words = (labelled.select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_TERM), F.lit(0))).alias("word"))
-             .groupBy("word").agg(*by_class))
+def terms(text: Column) -> Column:
+    """The words of a text in lower case; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
+
+
+def _smoothed(n: str, backed: Column, before: Column, discount: float, weight: float = 0.0) -> Column:
+    """P(last letter | before) from the counts n and, with the discounts' share and `weight` more counts, from `backed`."""
+    among = Window.partitionBy(before)
+    held, kinds = F.sum(n).over(among), F.count_if(F.col(n) > 0).over(among)
+    return F.when(held > 0, (F.greatest(F.col(n) - discount, F.lit(0.0)) + (weight + discount * kinds) * backed) / (held + weight)).otherwise(backed)
+
+
+def gram_evidence(grams: DataFrame, policy: ToxicityPolicy) -> DataFrame:
+    """(gram, evidence): log P(last letter | before, toxic) - log P(.., ordinary) for grams (gram, n_0, n_1).
+
+    n_0 and n_1 count a gram in ordinary and toxic texts. Grams that a class
+    does not hold get what their shorter endings give in both.
+    """
+    ending, before = (lambda size: F.substring("gram", 2, size - 1)), (lambda size: F.substring("gram", 1, size - 1))
+    # Shorter grams count the different letters before them.
+    levels = [grams.withColumn("n", F.col("n_0") + F.col("n_1"))]
+    for size in range(ORDER, 1, -1):
+        levels.append(levels[-1].groupBy(ending(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
+    backed = levels.pop()
+    backed = backed.withColumn("backed", F.lit(1 / max(backed.filter("n > 0").count(), 1)))
+    for size in range(1, ORDER):
+        shared = backed.select(F.col("gram").alias("ending"), _smoothed("n", F.col("backed"), before(size), policy.discount).alias("backed"))
+        backed = levels.pop().withColumn("ending", ending(size + 1)).join(shared, "ending")
+    toxic, ordinary = (_smoothed(n, F.col("backed"), before(ORDER), policy.discount, policy.weight) for n in ("n_1", "n_0"))
+    return backed.select("gram", (F.log(toxic) - F.log(ordinary)).alias("evidence"))
+
+
+def learn(docs: DataFrame, labelled: DataFrame, policy: ToxicityPolicy = ToxicityPolicy()) -> DataFrame:
+    """(word, n, evidence) for every word of docs (text) with its frequency, from counts over all rows of labelled (text, toxic)."""
+    said = lambda rows, toxic: rows.select(toxic.cast("int").alias("toxic"), F.explode(terms(F.col("text"))).alias("word"))
+    words = (said(docs, F.lit(None)).union(said(labelled, F.col("toxic"))).groupBy("word")
+             .agg(F.count_if(F.col("toxic").isNull()).alias("n"), *[F.count_if(F.col("toxic") == c).alias(f"n_{c}") for c in (0, 1)]).checkpoint())
     spelled = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
-    pieces = words.select("n_0", "n_1", F.length("word").alias("size"), spelled.alias("spelled")).select(
-        "n_0", "n_1", F.explode(F.transform(F.sequence(F.lit(1), F.col("size") + 1), lambda i: F.substring("spelled", i, F.lit(ORDER)))).alias("gram"))
-    often = (pieces.groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")).filter(F.col("n_0") + F.col("n_1") >= policy.least)
-             .orderBy(F.desc(F.col("n_0") + F.col("n_1")), "gram").limit(policy.max_grams).toPandas())
-    return gram_evidence(often["gram"].to_list(), often[["n_0", "n_1"]].to_numpy(float), policy.discount)
+    pieces = words.withColumn("spelled", spelled).select("word", "n", "n_0", "n_1", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring("spelled", i, F.lit(ORDER)))).alias("gram"))
+    grams = pieces.groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")).checkpoint()
+    return (pieces.select("word", "n", "gram").join(gram_evidence(grams, policy), "gram")
+            .groupBy("word", "n").agg(F.sum("evidence").alias("evidence")).checkpoint())
+
+
+def text_evidence(words: list[float], passage: int) -> tuple[float, float]:
+    """The evidence per word of the most toxic passage and of the whole text, from that of its words; zeros without words."""
+    if not words:
+        return 0.0, 0.0
+    steps = np.concatenate(([0.0], np.cumsum(words)))
+    n = min(passage, len(words))
+    return float((steps[n:] - steps[:-n]).max() / passage), float(steps[-1] / len(words))
+
+
+def evidence_of(words: DataFrame, passage: int) -> Callable[..., DataFrame]:
+    """A function that gives rows (doc_id, text) their passage_evidence and text_evidence, from words (word, n, evidence)."""
+    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "evidence").toPandas()
+    common = words.sparkSession.sparkContext.broadcast(dict(zip(top["word"], top["evidence"].tolist())))
+
+    @F.pandas_udf("array<string>")
+    def uncommon(said: pd.Series) -> pd.Series:
+        return said.map(lambda x: list(set(x.split()) - common.value.keys()))
+
+    @F.pandas_udf("passage_evidence double, text_evidence double")
+    def measured(said: pd.Series, others: pd.Series) -> pd.DataFrame:
+        known = common.value
+        found = [text_evidence([known[w] if w in known else more[w] for w in x.split()], passage) for x, more in zip(said, others)]
+        return pd.DataFrame(found, columns=["passage_evidence", "text_evidence"], dtype=float)
+
+    def evidence(rows: DataFrame, *more: str) -> DataFrame:
+        said = rows.select("doc_id", *more, F.array_join(terms(F.col("text")), " ").alias("said"))
+        if len(top) < COMMON_WORDS:
+            said = said.withColumn("others", F.lit(None).cast("map<string,double>"))
+        else:
+            said = said.withColumn("doc", row_key(F.col("doc_id"), F.col("said")))
+            others = (said.select("doc", F.explode(uncommon("said")).alias("word")).join(words.select("word", "evidence"), "word")
+                      .groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("word", "evidence"))).alias("others")))
+            said = said.join(others, "doc", "left")
+        return said.select("doc_id", *more, measured("said", "others").alias("e")).select("doc_id", *more, "e.*")
+
+    return evidence
 
 
 def score(docs: DataFrame, labels: DataFrame, learnable: Column, policy: ToxicityPolicy = ToxicityPolicy()) -> DataFrame:
@@ -113,27 +134,16 @@ def score(docs: DataFrame, labels: DataFrame, learnable: Column, policy: Toxicit
     evidence. Without labels of both kinds every score is 0. Repeated rows each
     get a row; no rows give no rows.
     """
-    spark = docs.sparkSession
     known = (docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)"), "doc_id")
              .filter(learnable).withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
     kinds = {tuple(r) for r in known.groupBy("curve", "toxic").count().select("curve", "toxic").collect()}
     if len(kinds) < 4:
         nothing = F.lit(0.0)
         return docs.select("doc_id", nothing.alias("score"), F.lit(0).alias("predicted"), nothing.alias("passage_evidence"), nothing.alias("text_evidence"))
-    model = spark.sparkContext.broadcast({"grams": learn(known.filter("not curve"), policy), "words": {}})
-    passage = policy.passage
-
-    @F.pandas_udf("passage_evidence double, text_evidence double")
-    def evidence(texts: pd.Series) -> pd.DataFrame:
-        grams, words = model.value["grams"], model.value["words"]  # one dictionary of words for each worker process
-        if len(words) > CACHED_WORDS:
-            words.clear()
-        return pd.DataFrame([text_evidence(t, grams, words, passage) for t in texts], columns=["passage_evidence", "text_evidence"], dtype=float)
-
+    evidence = evidence_of(learn(docs, known.filter("not curve"), policy), policy.passage)
     features = VectorAssembler(inputCols=["passage_evidence", "text_evidence"], outputCol="features")
-    measured = lambda rows, *more: features.transform(rows.select("doc_id", *more, evidence("text").alias("e")).select("doc_id", *more, "e.*"))
-    curve = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(measured(known.filter("curve"), "toxic").checkpoint())
-    scored = curve.transform(measured(docs)).withColumn("score", vector_to_array("probability")[1])
+    curve = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(features.transform(evidence(known.filter("curve"), "toxic")).checkpoint())
+    scored = curve.transform(features.transform(evidence(docs))).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "score", (F.col("score") >= policy.threshold).cast("int").alias("predicted"), "passage_evidence", "text_evidence")
 
 

@@ -205,6 +205,37 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark, none):
     assert toxicity.score(df, labels.limit(0), F.lit(True)).filter("score > 0").isEmpty()
 
 
+def test_every_letter_sequence_counts(spark, monkeypatch):
+    texts = [(i, prose(i, 30) + " zorkface" * (i == 0)) for i in range(40)]  # one made-up insult, written once
+    docs = spark.createDataFrame([*texts, (100, "zorkfaces unheard"), (101, None)], "doc_id long, text string")
+    labelled = spark.createDataFrame([(t, int(i % 2 == 0)) for i, t in texts], "text string, toxic int")
+    count = [Counter(), Counter()]
+    pieces = lambda word: [f"^^^^{word}$"[k: k + 5] for k in range(len(word) + 1)]
+    for i, t in texts:
+        count[i % 2 == 0].update(g for w in t.split() for g in pieces(w))
+
+    def chance(n, gram, weight=0):
+        after, lower = [v for g, v in n.items() if g[:-1] == gram[:-1]], shared(gram[1:])
+        return (max(n[gram] - 0.75, 0) + (weight + 0.75 * len(after)) * lower) / (sum(after) + weight) if after else lower
+
+    def shared(gram):
+        longer = {g[-len(gram) - 1:] for n in count for g in n}
+        return chance(Counter(g[1:] for g in longer), gram) if gram else 1 / len({g[-1] for g in longer})
+
+    words = toxicity.learn(docs, labelled).cache()
+    got = {r["word"]: r["evidence"] for r in words.collect()}
+    assert set(got) == {w for _, t in texts for w in t.split()} | {"zorkfaces", "unheard"}
+    for word in ("zorkface", "zorkfaces", "unheard", texts[3][1].split()[0]):
+        want = sum(np.log(chance(count[1], g, 5) / chance(count[0], g, 5)) for g in pieces(word))
+        assert got[word] == pytest.approx(want)
+    assert got["zorkface"] > 0
+    found = []
+    for common in (toxicity.COMMON_WORDS, 5):  # also with most words joined to the documents
+        monkeypatch.setattr(toxicity, "COMMON_WORDS", common)
+        found.append(sorted(tuple(r) for r in toxicity.evidence_of(words, 12)(docs).collect()))
+    assert len(found[0]) == 42 and np.allclose(found[0], found[1])
+
+
 def test_quotes_show_the_conversation(spark):
     # Made-up messages: 3 answers 2, which answers 1; 4 quotes a deleted message that quoted 1; 5 quotes nothing known.
     mail = [(1, "user", "Hello there\nsecond line"), (2, "assistant", "> hello  THERE\n\nHi!"), (3, "user", "> > Hello there\n> Hi!\nThanks"),

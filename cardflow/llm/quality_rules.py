@@ -2,7 +2,9 @@
 
 Fixed cutoffs suit one kind of text. Here every source of every language gets
 its own: a mergeable quantile sketch summarises each measure, and a document
-is rejected when a measure lies far beyond its group's usual spread. Groups
+is rejected when a measure lies far beyond its group's usual spread. Documents
+that fail the fixed rules don't shape it, and a source that is as usual for its
+language in the middle gets no wider spread than the language. Groups
 with few documents take the sketches of their language, merged from its
 sources, and small languages those of the whole corpus. Only DataFrame
 functions run, and only sketches, one row per group, are shuffled.
@@ -82,25 +84,39 @@ def _measures() -> dict[str, Column]:
             "dup_line_share": share("n_dup_lines", "n_lines"), "word_length": share("word_chars", "n_words")}
 
 
-def _fences(sketched: DataFrame, policy: QualityPolicy) -> Column:
+def _usual(sketched: DataFrame, policy: QualityPolicy) -> Column:
+    """Every measure's median and how far above it a document may lie."""
     q = lambda m, r: F.kll_sketch_get_quantile_double(F.col(m), F.lit(r))
-    return F.struct(*[(q(m, 0.5) + F.greatest(F.lit(policy.spread) * (q(m, 0.9) - q(m, 0.5)), F.lit(s))).alias(m)
+    return F.struct(*[F.struct(q(m, 0.5).alias("median"), F.greatest(F.lit(policy.spread) * (q(m, 0.9) - q(m, 0.5)), F.lit(s)).alias("reach")).alias(m)
                       for m, s in zip(MEASURES, policy.slack)])
 
 
+def _fences(own: str, policy: QualityPolicy, wider: str | None = None) -> Column:
+    """The upper fence of every measure; junk widens a source's spread, so only one whose median is high goes beyond its language's."""
+
+    def fence(m: str, slack: float) -> Column:
+        median, reach = F.col(f"{own}.{m}.median"), F.col(f"{own}.{m}.reach")
+        if wider:
+            high = median > F.col(f"{wider}.{m}.median") + slack
+            reach = F.when(high, reach).otherwise(F.least(reach, F.col(f"{wider}.{m}.reach")))
+        return (median + reach).alias(m)
+
+    return F.struct(*map(fence, MEASURES, policy.slack))
+
+
 def thresholds(measured: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """One row per (lang, source): the upper fence of every measure, from quantile sketches."""
     by_source = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(m), F.lit(policy.sketch_k)).alias(m) for m in MEASURES])
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES]]
-    fence = lambda df, name, *keys: df.select(*keys, F.col("n").alias(f"n_{name}"), _fences(df, policy).alias(name))
-    sources = fence(by_source, "own", "lang", "source")
-    langs = fence(by_source.groupBy("lang").agg(*merged), "wider", F.col("lang").alias("lang_of"))
-    corpus = fence(by_source.agg(*merged), "widest")
+    usual = lambda df, name, *keys: df.select(*keys, F.col("n").alias(f"n_{name}"), _usual(df, policy).alias(name))
+    sources = usual(by_source, "own", "lang", "source")
+    langs = usual(by_source.groupBy("lang").agg(*merged), "wider", F.col("lang").alias("lang_of"))
+    corpus = usual(by_source.groupBy().agg(*merged).filter("n > 0"), "widest")
     enough = lambda name: F.col(f"n_{name}") >= policy.min_group
     return (sources.join(langs, F.col("lang").eqNullSafe(F.col("lang_of"))).join(F.broadcast(corpus))
-            .select("lang", "source", F.when(enough("own"), F.col("own")).when(enough("wider"), F.col("wider"))
-                    .otherwise(F.col("widest")).alias("fence")))
+            .select("lang", "source", F.when(enough("own"), _fences("own", policy, "wider")).when(enough("wider"), _fences("wider", policy))
+                    .otherwise(_fences("widest", policy)).alias("fence")))
 
 
 def judge(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
@@ -113,13 +129,13 @@ def judge(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame
     measured = (measure(docs.select("doc_id", "text", "lang", "source"))
                 .withColumn("text_key", row_key(F.col("doc_id"), F.col("text"))).drop("text")
                 .withColumns(_measures()).checkpoint())
-    fences = thresholds(measured, policy).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "fence")
     failed = ((F.col("n_words") < policy.min_words)
               | (100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")))
+    fences = thresholds(measured.filter(~failed), policy).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "fence")
     within = F.lit(True)
     for m in MEASURES:
         within = within & (F.col(m) <= F.col(f"fence.{m}"))
-    return (measured.join(fences, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
+    return (measured.join(fences, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & within)
             .drop("of_lang", "of_source", "fence"))
 

@@ -74,6 +74,15 @@ def test_a_source_full_of_symbols_keeps_them(spark):
     assert kept == {r[0] for r in plain + code}
 
 
+def test_a_source_with_much_junk_loses_it(spark):
+    # Made-up junk: an eighth of one source is full of symbols; another source holds only texts that are too short.
+    good = [(i, prose(i, 40), "en", "clean" if i % 4 else "mixed") for i in range(1200)]
+    junk = [(5000 + i, prose(i, 40).replace(" ", " $ "), "en", "mixed") for i in range(45)]
+    short = [(9000, "too short", "en", "short")]
+    got = quality_rules.judge(spark.createDataFrame(good + junk + short, "doc_id long, text string, lang string, source string"))
+    assert {r[0]: r[1] for r in got.select("doc_id", "kept").collect()} == {r[0]: r[0] < 5000 for r in good + junk + short}
+
+
 def test_common_lines_go(docs, texts, none):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
     count = Counter(k for _, t in set(texts) for k in {key(x) for x in (t or "").split("\n")})

@@ -29,14 +29,15 @@ class QualityPolicy:
     """min_words and max_repeat_percent hold everywhere; the rest shapes the adaptive fences.
 
     A fence lies `spread` times the distance between the median and the 90th
-    percentile above the median, and at least `slack` of the measure above it.
+    percentile above the median, and at least `slack` of the measure above it. That of repeated words is below
+    max_repeat_percent, so sources with little repetition get a stricter cutoff.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     min_group: int = 200
     spread: float = 6.0
-    slack: tuple[float, ...] = (0.02, 0.25, 0.4, 6.0)
+    slack: tuple[float, ...] = (0.02, 0.1, 0.4, 6.0)
     sketch_k: int = 200
 
 

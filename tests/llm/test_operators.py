@@ -83,6 +83,18 @@ def test_a_source_with_much_junk_loses_it(spark):
     assert {r[0]: r[1] for r in got.select("doc_id", "kept").collect()} == {r[0]: r[0] < 5000 for r in good + junk + short}
 
 
+def test_every_measure_rejects(spark):
+    # Made-up junk that passes the fixed rules, one text for each measure.
+    words = prose(7000, 85).split()
+    odd = {"symbol_share": " $ ".join(words), "repeat_share": " ".join(words + ["once", "upon", "a", "time", "there"] * 3),
+           "dup_line_share": "\n".join(f"menu\n{' '.join(words[i: i + 4])}" for i in range(0, 80, 4)),
+           "word_length": " ".join("".join(words[i: i + 5]) for i in range(0, 85, 5))}
+    good = [(i, prose(i, 100), "en", "prose") for i in range(300)]
+    got = quality_rules.judge(spark.createDataFrame(good + [(1000 + i, t, "en", "prose") for i, t in enumerate(odd.values())],
+                                                    "doc_id long, text string, lang string, source string")).filter("doc_id >= 1000")
+    assert {tuple(r) for r in got.select("doc_id", "base_failed", "kept").collect()} == {(1000 + i, False, False) for i in range(4)}
+
+
 def test_common_lines_go(docs, texts, none):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
     count = Counter(k for _, t in set(texts) for k in {key(x) for x in (t or "").split("\n")})

@@ -4,10 +4,10 @@ The relation of a length holds the occurrences of its phrases, sorted by text,
 piece and position: one array for each text, with a phrase's number where it
 begins and -1 where a piece ends or nothing frequent begins. Phrases are
 numbered in blocks of texts, so counting moves one row for each phrase of a
-block, not one for each occurrence. Every length is written, grouped and
-counted; the frequent phrases go back to the blocks that hold them, all other
-occurrences are dropped, and neighbours that are left merge into the next
-length. No block grows with the corpus, and a frequent phrase has one row a block.
+block, not one for each occurrence. Every length is written and counted; the
+frequent phrases go back to the blocks that hold them, all other occurrences are
+dropped, and neighbours that are left merge into the next length. No block grows
+with the corpus, and a frequent phrase has one row a block.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ BLOCK = 4_000_000
 #: Characters between pieces, all turned into the first of them, which no word can hold.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 ONE_BREAK = bytes.maketrans(BREAKS, BREAKS[:1] * len(BREAKS))
-WORDS = "block long, places array<int>, number int, lang string, word binary, n long"
-PAIRS = "block long, places array<int>, number int, first long, rest long, n long"
+#: A phrase's number in its block takes so many bits of a place, and the number of a block in its partition so many above them.
+NUMBER_BITS, BLOCK_BITS = 30, 10
+WORDS = "block long, places array<int>, place long, lang string, word binary, n long"
+PAIRS = "block long, places array<int>, place long, first long, rest long, n long"
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ def _relation(schema: pa.Schema, block: int, places: np.ndarray, ends: np.ndarra
 
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows (lang, text): the relation of single words, and each block's words with their counts."""
-    schema = pa.schema([("block", pa.int64()), ("places", pa.list_(pa.int32())), ("number", pa.int32()), ("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
-    blocks = count(TaskContext.get().partitionId() << 32)
+    schema = pa.schema([("block", pa.int64()), ("places", pa.list_(pa.int32())), ("place", pa.int64()), ("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
+    blocks = count(TaskContext.get().partitionId() << BLOCK_BITS)
 
     def start():
         fresh = count().__next__
@@ -74,8 +76,8 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(places[places >= 0])
         for lang, known in numbers.items():
             known.pop(BREAKS[:1])
-            at = np.fromiter(known.values(), np.int32, len(known))
-            yield _rows(schema, len(at), block=np.full(len(at), block), number=at, lang=[lang] * len(at), word=list(known), n=counts[at])
+            at = np.fromiter(known.values(), np.int64, len(known))
+            yield _rows(schema, len(at), place=(block << NUMBER_BITS) + at, lang=[lang] * len(at), word=list(known), n=counts[at])
 
     numbers, texts, held = start()
     for batch in batches:
@@ -92,21 +94,21 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_neighbours(last: bool):
-    """A function of a block's relation and its frequent phrases (number, id) that gives the relation of the next length and its phrases."""
-    schema = pa.schema([("block", pa.int64()), ("places", pa.list_(pa.int32())), ("number", pa.int32()), ("first", pa.int64()), ("rest", pa.int64()), ("n", pa.int64())])
+    """A function of a block's relation and its frequent phrases (place, id) that gives the relation of the next length and its phrases."""
+    schema = pa.schema([("block", pa.int64()), ("places", pa.list_(pa.int32())), ("place", pa.int64()), ("first", pa.int64()), ("rest", pa.int64()), ("n", pa.int64())])
 
     def merge(relation: pa.Table, frequent: pa.Table) -> pa.Table:
         if not len(relation) or not len(frequent):
             return schema.empty_table()
         block, lists = relation.column("block")[0].as_py(), relation.column("places").combine_chunks()
         places, ids = lists.flatten().to_numpy(), frequent.column("id").to_numpy()
-        numbers = frequent.column("number").to_numpy()
+        numbers = frequent.column("place").to_numpy() & (1 << NUMBER_BITS) - 1
         kept = np.full(max(places.max(), numbers.max()) + 2, -1, np.int32)  # its last place answers for -1
         kept[numbers] = np.arange(len(numbers), dtype=np.int32)
         places = kept[places]
         at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
         pairs, number, n = np.unique(places[at].astype(np.int64) * len(ids) + places[at + 1], return_inverse=True, return_counts=True)
-        out = [_rows(schema, len(pairs), block=np.full(len(pairs), block), number=np.arange(len(pairs)), first=ids[pairs // len(ids)], rest=ids[pairs % len(ids)], n=n)]
+        out = [_rows(schema, len(pairs), place=(block << NUMBER_BITS) + np.arange(len(pairs)), first=ids[pairs // len(ids)], rest=ids[pairs % len(ids)], n=n)]
         if not last:
             places = np.full(len(places), -1, np.int32)
             places[at] = number
@@ -126,26 +128,28 @@ def frequent_phrases(docs: DataFrame, policy: PhrasePolicy = PhrasePolicy()) ->
     work = Workspace(docs.sparkSession, label="phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     level = work.write_parquet(texts.mapInArrow(number_words, WORDS), "relation-1")
-    words = level.filter("number is not null")
-    a = F.sum("n").alias("a")
-    found = words.groupBy("lang", "word").agg(a).filter(F.col("a") >= policy.least).select(
-        "lang", "word", "a", F.col("word").cast("string").alias("phrase"), F.col("word").cast("string").alias("last"), F.array("a").alias("beginnings"), F.array("a").alias("endings"))
-    lengths = [work.write_parquet(found.withColumn("id", F.monotonically_increasing_id()), "frequent-1")]
-    key = ["lang", "word"]
-    for length in range(2, policy.longest + 1):
-        known = lengths[-1]
-        here = level.filter("number is not null").select("block", "number", *key).join(known.select("id", *key), key).select(F.col("block").alias("home"), "number", "id")
-        relation = level.filter("places is not null").select("block", "places")
-        level = work.write_parquet(relation.groupBy("block").cogroup(here.groupBy("home")).applyInArrow(merge_neighbours(length == policy.longest), PAIRS), f"relation-{length}")
-        key = ["first", "rest"]
-        counted = level.filter("number is not null").groupBy(*key).agg(a).filter(F.col("a") >= policy.least)
-        first = known.select(F.col("id").alias("first"), "lang", "phrase", "beginnings")
-        rest = known.select(F.col("id").alias("rest"), "last", "endings")
-        found = counted.join(first, "first").join(rest, "rest").select(
-            "first", "rest", "lang", "a", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
-            F.concat("beginnings", F.array("a")).alias("beginnings"), F.concat("endings", F.array("a")).alias("endings"))
-        lengths.append(work.write_parquet(found.withColumn("id", F.monotonically_increasing_id()), f"frequent-{length}"))
-    return lengths, words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = level.filter("place is not null").groupBy("lang").agg(F.sum("n").alias("n"))
+    lengths: list[DataFrame] = []
+    for length in range(1, policy.longest + 1):
+        key = ["first", "rest"] if lengths else ["lang", "word"]
+        same = Window.partitionBy(*key)  # a row for each block that holds the phrase, the first of which names it
+        kept = work.write_parquet(level.filter("place is not null").select("place", *key, F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id"))
+                                  .filter(F.col("a") >= policy.least), f"frequent-{length}")
+        found = kept.filter("place = id").drop("place")
+        if lengths:
+            first = lengths[-1].select(F.col("id").alias("first"), "lang", "phrase", "beginnings")
+            rest = lengths[-1].select(F.col("id").alias("rest"), "last", "endings")
+            found = found.join(first, "first").join(rest, "rest").withColumn("phrase", F.concat_ws(" ", "phrase", "last"))
+        else:
+            word = F.col("word").cast("string")
+            found = found.select("id", "lang", "a", word.alias("phrase"), word.alias("last"), *[F.array().cast("array<long>").alias(c) for c in ("beginnings", "endings")])
+        lengths.append(work.write_parquet(found.withColumns({c: F.concat(c, F.array("a")) for c in ("beginnings", "endings")}), f"phrases-{length}"))
+        if length < policy.longest:
+            relation = level.filter("places is not null").select("block", "places")
+            here = kept.select(F.shiftright("place", NUMBER_BITS).alias("home"), "place", "id")
+            merged = relation.groupBy("block").cogroup(here.groupBy("home")).applyInArrow(merge_neighbours(length + 1 == policy.longest), PAIRS)
+            level = work.write_parquet(merged, f"relation-{length + 1}")
+    return lengths, totals
 
 
 def weakest_cut() -> Column:

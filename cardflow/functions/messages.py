@@ -100,13 +100,15 @@ MESSAGE_FIELDS = T.StructType([
 
 
 def is_one_json_value(text: Column) -> Column:
-    """Whether text is one strict JSON value with nothing after it; objects that repeat a key are not.
+    """Whether text is one strict JSON value with nothing after it; objects may repeat a key.
 
-    In brackets, trailing text breaks the list and a second value lengthens it.
+    Spark's parser stops where the first value closes. Text that closes a list
+    around it early fails inside an object, and the other way round.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    item = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
-    return item(0).isNotNull() & item(1).isNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"v": '), text, F.lit("}")), "v string", strict)
+    return F.coalesce((F.size(listed) == 1) & held["v"].isNotNull(), F.lit(False))
 
 
 def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:

@@ -92,3 +92,15 @@ def test_both_producer_shapes_decode_alike(spark):
     assert a["amount"] == D("12.50") and a["related_transaction_id"] is None
     assert out[2]["amount"] == D("0.00") and out[2]["card_id"] is None and out[2]["problem"] is None
     assert [r["problem"] for r in out[3:]] == ["bad_id", "malformed", "malformed", "empty"]
+
+
+def test_one_whole_object_decodes_and_nothing_else(spark):
+    # Invented messages: text after the object, wrong quotes and other slips, and keys that come twice.
+    good = '{"transaction_id": 4, "amount": "1.25", "more": {"a": [1, {"a": 2}]}}'
+    wrong = [good + x for x in ("]", "] xyz", "}", "} xyz", "]}", "}]", ",", ", 5", " 5", ", {}", "{}", '"')]
+    wrong += ["{'transaction_id': 4}", '{"transaction_id": 4,}', '{"transaction_id": 04}', "{transaction_id: 4}", '{"transaction_id": 4} // x', "", "4", "null"]
+    fine = [good, f" {good}\n", '{"transaction_id": 1, "transaction_id": 4, "amount": "1.25"}', '{"transaction_id": 4, "amount": "1.25", "x": {"y": 1, "y": 2}, "x": 3}']
+    df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(fine + wrong)],
+                               "topic_partition int, msg_offset long, publish_time timestamp, value string")
+    out = decode_messages(df).orderBy("msg_offset").collect()
+    assert [(r["transaction_id"], r["amount"], r["problem"]) for r in out] == [(4, D("1.25"), None)] * len(fine) + [(None, None, "malformed")] * len(wrong)

@@ -15,7 +15,7 @@ from cardflow.functions.casts import event_time as parse_time
 from cardflow.functions.casts import text_to_long
 from cardflow.functions.messages import encode_transaction
 from cardflow.operators import authorize as auth_ops
-from cardflow.operators import quality, reports, settlement
+from cardflow.operators import merchants, patterns, quality, reports, settlement
 from cardflow.operators.ordering import number_rows
 from cardflow.functions.zips import location_ok
 from cardflow.operators.screening import attach_profile, home_zips, too_big
@@ -127,6 +127,27 @@ def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.refund_reconciliation(_written_decisions(spark, folder))
 
 
+def balance_at_times(spark: SparkSession, folder: str) -> DataFrame:
+    """For each card and time in the decision log, the card's balance in the stored history, to compare the two records."""
+    t = _tables(spark, folder)
+    return patterns.balance_at_times(t.stream_transactions, _written_decisions(spark, folder), t.cards)
+
+
+def retry_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """Declined purchases tried again for less at the same merchant, and whether one passed in the end."""
+    return patterns.retries_after_decline(_written_decisions(spark, folder))
+
+
+def region_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases on one card in two ZIP regions within an hour, which may be fraud."""
+    return patterns.region_hops(_tables(spark, folder).card_transactions)
+
+
+def merchant_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant names that are probably typos of a far more common name."""
+    return merchants.merchant_spellings(_tables(spark, folder).card_transactions)
+
+
 def decision_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows against rejects, pending and declined decisions."""
     t = _tables(spark, folder)
@@ -384,6 +405,11 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _monitor(spark, folder, monitors.duplicate_deliveries, "dups")
 
 
+def spending_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more purchases on a card in quick succession, over all that the topic has brought so far."""
+    return patterns.spending_bursts(_monitor(spark, folder, lambda decoded: decoded, "bursts"))
+
+
 def stream_card_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's running balance and decision counts after the whole topic."""
     ws = _live(spark, folder, "balances")

@@ -103,8 +103,8 @@ def decision_table(auth: Authorization) -> DataFrame:
 
 
 # DuckDB reference for authorize_batch: the same fold as a recursive query
-# over the tables card_transactions, cards and customers.
-AUTHORIZE_BATCH_SQL = r"""
+# over the tables card_transactions, cards and customers. `place` numbers a card's decisions.
+DECISIONS_IN_ORDER_SQL = r"""
 WITH RECURSIVE prof AS (
   SELECT c.card_id, c.credit_limit, c.current_balance,
          nullif(regexp_extract(u.address, '(\S+)\s*$', 1), '') AS home_zip
@@ -133,7 +133,8 @@ WITH RECURSIVE prof AS (
 )
 SELECT e.transaction_id, e.card_id, e.merchant_name, e.timestamp, e.amount, e.location,
        e.transaction_type, e.related_transaction_id, f.status,
-       CAST(f.bal AS DECIMAL(12,2)) AS pending_balance
+       CAST(f.bal AS DECIMAL(12,2)) AS pending_balance, f.rn AS place
 FROM f JOIN e ON e.card_id = f.card_id AND e.rn = f.rn
 """
+AUTHORIZE_BATCH_SQL = f"SELECT * EXCLUDE (place) FROM ({DECISIONS_IN_ORDER_SQL})"
 

@@ -5,12 +5,14 @@ from ordinary ones. What a class rarely holds falls back to counts that both
 share, so word forms that were never seen still score by their parts. A
 passage's evidence is the difference of the two log-likelihoods per word, and a
 document is as toxic as its most toxic passage. A logistic curve, fitted on
-documents that the counts leave out, turns that into a probability. Counts and
-the evidence of every word stay in Spark tables, so no letter sequence is too rare to count.
+documents that the counts leave out, turns that into a probability. No letter
+sequence is too rare to count. Workers hold the counts while they are few enough;
+beyond that, counts and the evidence of every word stay in Spark tables, with the same results.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +33,10 @@ TERM = r"[\p{L}\p{M}]+"
 ORDER, START, END = 5, "^", "$"
 #: Workers hold the evidence of so many of the most frequent words; that of others is joined to the documents. Results are the same.
 COMMON_WORDS = 50_000
+#: Letter sequences that a worker can hold, at about 200 bytes each.
+HELD_GRAMS = 1_000_000
+#: Words whose evidence a worker remembers.
+HELD_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -38,8 +44,8 @@ class ToxicityPolicy:
     """weight: how many letters the counts that both classes share stand for, so what one text happens to hold tells little."""
 
     discount: float = 0.75
-    weight: float = 5.0
-    passage: int = 12
+    weight: float = 2.0
+    passage: int = 2
     threshold: float = 0.3
 
 
@@ -75,14 +81,77 @@ def gram_evidence(grams: DataFrame, policy: ToxicityPolicy) -> DataFrame:
     return backed.select("gram", (F.log(toxic) - F.log(ordinary)).alias("evidence"))
 
 
+def spelled(word: Column) -> Column:
+    """The letter sequences of a word, from its first letter to its end."""
+    marked = F.concat(F.lit(START * (ORDER - 1)), word, F.lit(END))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(marked, i, F.lit(ORDER)))
+
+
+def count_grams(labelled: DataFrame) -> DataFrame:
+    """(gram, n_0, n_1) over all words of labelled (text, toxic)."""
+    words = (labelled.select(F.col("toxic").cast("int").alias("toxic"), F.explode(terms(F.col("text"))).alias("word")).groupBy("word")
+             .agg(*[F.count_if(F.col("toxic") == c).alias(f"n_{c}") for c in (0, 1)]))
+    return words.select("n_0", "n_1", F.explode(spelled(F.col("word"))).alias("gram")).groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
+
+
+class LetterModels(dict):
+    """The evidence of words, worked out when first asked for from letter sequences {gram: (n_0, n_1)}."""
+
+    def __init__(self, grams: dict[str, tuple[int, int]], policy: ToxicityPolicy):
+        super().__init__()
+        self.grams, self.policy = grams, policy
+        self.after = [self.contexts({g: n[c] for g, n in grams.items()}) for c in (0, 1)]
+        self.levels = []  # of shorter sequences, the shortest last: how many different letters stand before each, and its contexts
+        longer = [g for g, n in grams.items() if sum(n)]
+        while longer and len(longer[0]) > 1:
+            counts = Counter(g[1:] for g in longer)
+            self.levels.append((counts, self.contexts(counts)))
+            longer = list(counts)
+        self.levels.reverse()
+        self.backed = {"": 1 / max(len(longer), 1)}
+
+    @staticmethod
+    def contexts(counts: dict[str, int]) -> dict[str, tuple[int, int]]:
+        """What follows each beginning: how often, and how many kinds."""
+        held, kinds = defaultdict(int), defaultdict(int)
+        for gram, n in counts.items():
+            if n:
+                held[gram[:-1]] += n
+                kinds[gram[:-1]] += 1
+        return {h: (n, kinds[h]) for h, n in held.items()}
+
+    def chance(self, n: int, context: tuple[int, int] | None, lower: float, weight: float = 0.0) -> float:
+        if context is None:
+            return lower
+        return (max(n - self.policy.discount, 0.0) + (weight + self.policy.discount * context[1]) * lower) / (context[0] + weight)
+
+    def shared(self, gram: str) -> float:
+        """P(last letter | before) from what both classes share."""
+        if gram not in self.backed:
+            counts, contexts = self.levels[len(gram) - 1]
+            self.backed[gram] = self.chance(counts.get(gram, 0), contexts.get(gram[:-1]), self.shared(gram[1:]))
+        return self.backed[gram]
+
+    def __missing__(self, word: str) -> float:
+        marked, total = START * (ORDER - 1) + word + END, 0.0
+        for i in range(len(word) + 1):
+            gram = marked[i: i + ORDER]
+            lower, n = self.shared(gram[1:]), self.grams.get(gram, (0, 0))
+            ordinary, toxic = (self.chance(n[c], self.after[c].get(gram[:-1]), lower, self.policy.weight) for c in (0, 1))
+            total += np.log(toxic) - np.log(ordinary)
+        if len(self) > HELD_WORDS:
+            self.clear()
+            self.backed = {"": self.backed[""]}
+        self[word] = float(total)
+        return self[word]
+
+
 def learn(docs: DataFrame, labelled: DataFrame, policy: ToxicityPolicy = ToxicityPolicy()) -> DataFrame:
     """(word, n, evidence) for every word of docs (text) with its frequency, from counts over all rows of labelled (text, toxic)."""
     said = lambda rows, toxic: rows.select(toxic.cast("int").alias("toxic"), F.explode(terms(F.col("text"))).alias("word"))
     words = (said(docs, F.lit(None)).union(said(labelled, F.col("toxic"))).groupBy("word")
              .agg(F.count_if(F.col("toxic").isNull()).alias("n"), *[F.count_if(F.col("toxic") == c).alias(f"n_{c}") for c in (0, 1)]).checkpoint())
-    spelled = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
-    pieces = words.withColumn("spelled", spelled).select("word", "n", "n_0", "n_1", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring("spelled", i, F.lit(ORDER)))).alias("gram"))
+    pieces = words.select("word", "n", "n_0", "n_1", F.explode(spelled(F.col("word"))).alias("gram"))
     grams = pieces.groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")).checkpoint()
     return (pieces.select("word", "n", "gram").join(gram_evidence(grams, policy), "gram")
             .groupBy("word", "n").agg(F.sum("evidence").alias("evidence")).checkpoint())
@@ -126,23 +195,41 @@ def evidence_of(words: DataFrame, passage: int) -> Callable[..., DataFrame]:
     return evidence
 
 
+def evidence_from(grams: DataFrame, policy: ToxicityPolicy) -> Callable[..., DataFrame]:
+    """evidence_of for grams (gram, n_0, n_1) that workers hold themselves."""
+    held = grams.toPandas()
+    shared = grams.sparkSession.sparkContext.broadcast({"grams": dict(zip(held["gram"], zip(held["n_0"].tolist(), held["n_1"].tolist())))})
+
+    @F.pandas_udf("passage_evidence double, text_evidence double")
+    def measured(said: pd.Series) -> pd.DataFrame:
+        state = shared.value  # one dictionary for each worker process
+        if "models" not in state:
+            state["models"] = LetterModels(state["grams"], policy)
+        known = state["models"].__getitem__
+        return pd.DataFrame([text_evidence(list(map(known, x.split())), policy.passage) for x in said], columns=["passage_evidence", "text_evidence"], dtype=float)
+
+    return lambda rows, *more: rows.select("doc_id", *more, measured(F.array_join(terms(F.col("text")), " ")).alias("e")).select("doc_id", *more, "e.*")
+
+
 def score(docs: DataFrame, labels: DataFrame, learnable: Column, policy: ToxicityPolicy = ToxicityPolicy()) -> DataFrame:
     """(doc_id, score, predicted, passage_evidence, text_evidence) for every row of docs (doc_id, text).
 
     Labels (doc_id, toxic) are used where `learnable` holds, a quarter of them
-    for the curve and the others for the counts. Null and empty texts have no
-    evidence. Without labels of both kinds every score is 0. Repeated rows each
-    get a row; no rows give no rows.
+    for the curve and the others for the counts; where a class is missing from
+    either share, all serve both. Null and empty texts have no evidence. Without
+    labels of both kinds every score is 0. Repeated rows each get a row; no rows give no rows.
     """
     known = (docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)"), "doc_id")
              .filter(learnable).withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
     kinds = {tuple(r) for r in known.groupBy("curve", "toxic").count().select("curve", "toxic").collect()}
-    if len(kinds) < 4:
+    if len({toxic for _, toxic in kinds}) < 2:
         nothing = F.lit(0.0)
         return docs.select("doc_id", nothing.alias("score"), F.lit(0).alias("predicted"), nothing.alias("passage_evidence"), nothing.alias("text_evidence"))
-    evidence = evidence_of(learn(docs, known.filter("not curve"), policy), policy.passage)
+    counted, fitted = (known.filter("not curve"), known.filter("curve")) if len(kinds) == 4 else (known, known)
+    grams = count_grams(counted).checkpoint()
+    evidence = evidence_from(grams, policy) if grams.count() <= HELD_GRAMS else evidence_of(learn(docs, counted, policy), policy.passage)
     features = VectorAssembler(inputCols=["passage_evidence", "text_evidence"], outputCol="features")
-    curve = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(features.transform(evidence(known.filter("curve"), "toxic")).checkpoint())
+    curve = LogisticRegression(labelCol="toxic", regParam=1e-4).fit(features.transform(evidence(fitted, "toxic")).checkpoint())
     scored = curve.transform(features.transform(evidence(docs))).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "score", (F.col("score") >= policy.threshold).cast("int").alias("predicted"), "passage_evidence", "text_evidence")
 

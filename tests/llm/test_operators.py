@@ -224,6 +224,19 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark, none):
     assert np.mean([r["predicted"] == (r["doc_id"] % 3 == 0) for r in judged]) > 0.97
     assert got.count() == 602 and got.filter("score is null or score < 0 or score > 1").isEmpty()
     assert toxicity.score(df, labels.limit(0), F.lit(True)).filter("score > 0").isEmpty()
+    assert toxicity.score(none, labels, F.lit(True)).isEmpty()
+
+
+def test_two_labels_are_enough_for_scores(spark, monkeypatch):
+    # A made-up insult, known from one text.
+    df = spark.createDataFrame([(0, "you zorkface"), (1, "a fine day"), (2, "that zorkface again"), (3, "a day"), (4, "word " * 200_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    found = []
+    for held in (toxicity.HELD_GRAMS, 0):  # also with all counts in tables
+        monkeypatch.setattr(toxicity, "HELD_GRAMS", held)
+        found.append({r["doc_id"]: r["score"] for r in toxicity.score(df, labels, F.lit(True)).collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-6)
+    assert found[0][2] > 0.5 > found[0][3]
 
 
 def test_every_letter_sequence_counts(spark, monkeypatch):
@@ -243,13 +256,16 @@ def test_every_letter_sequence_counts(spark, monkeypatch):
         longer = {g[-len(gram) - 1:] for n in count for g in n}
         return chance(Counter(g[1:] for g in longer), gram) if gram else 1 / len({g[-1] for g in longer})
 
+    weight = toxicity.ToxicityPolicy().weight
     words = toxicity.learn(docs, labelled).cache()
     got = {r["word"]: r["evidence"] for r in words.collect()}
     assert set(got) == {w for _, t in texts for w in t.split()} | {"zorkfaces", "unheard"}
     for word in ("zorkface", "zorkfaces", "unheard", texts[3][1].split()[0]):
-        want = sum(np.log(chance(count[1], g, 5) / chance(count[0], g, 5)) for g in pieces(word))
+        want = sum(np.log(chance(count[1], g, weight) / chance(count[0], g, weight)) for g in pieces(word))
         assert got[word] == pytest.approx(want)
     assert got["zorkface"] > 0
+    held = toxicity.LetterModels({r["gram"]: (r["n_0"], r["n_1"]) for r in toxicity.count_grams(labelled).collect()}, toxicity.ToxicityPolicy())
+    assert [held[w] for w in got] == pytest.approx(list(got.values()))  # also where workers hold the counts
     found = []
     for common in (toxicity.COMMON_WORDS, 5):  # also with most words joined to the documents
         monkeypatch.setattr(toxicity, "COMMON_WORDS", common)

@@ -25,7 +25,7 @@ ship_by_value(__name__)
 
 SEED, TURNS = 42, 3
 #: Vectors and queries that meet in one task, vectors looked at between two updates of the best finds, and pairs compared at once.
-VECTORS, QUERIES, STEP, PAIRS = 16_384, 4_096, 512, 1 << 16
+VECTORS, QUERIES, STEP, PAIRS = 8_192, 4_096, 512, 1 << 16
 #: Bits that a component of a rotated query keeps.
 QUERY_BITS = 4
 #: An estimate's standard errors within which a pair still counts as possible.
@@ -132,14 +132,12 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     neighbour. Ties go to the smaller vec_id, and vectors of different lengths
     don't compare. Fewer rows than k give all of them, and none give no rows.
     """
-    spark = index.sparkSession
-    rounds = -(-queries.count() // QUERIES)
-    blocks = max(-(-index.count() // VECTORS), -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // max(rounds, 1)))
+    rounds, blocks = (max(1, -(-rows.count() // size)) for rows, size in ((queries, QUERIES), (index, VECTORS)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     size = F.size("vector").alias("size")
-    asked = queries.select("vec_id", "vector", size, dealt(max(rounds, 1)).alias("round"), every(blocks).alias("block"))
-    held = index.select("vec_id", "vector", "code", "scale", "error", size, dealt(blocks).alias("block"), every(max(rounds, 1)).alias("round"))
+    asked = queries.select("vec_id", "vector", size, dealt(rounds).alias("round"), every(blocks).alias("block"))
+    held = index.select("vec_id", "vector", "code", "scale", "error", size, dealt(blocks).alias("block"), every(rounds).alias("round"))
 
     def compare(vectors: pa.Table, asking: pa.Table) -> pa.Table:
         matrix = lambda t: np.stack(t.column("vector").to_pandas().to_numpy()).astype(float)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cardflow._shipping import ship_by_value
 from cardflow.llm.columns import read, row_key
+from cardflow.workspace import Workspace
 
 ship_by_value(__name__)
 
@@ -35,7 +37,7 @@ ORDER, START, END = 5, "^", "$"
 COMMON_WORDS = 50_000
 #: Letter sequences that a worker can hold, at about 200 bytes each.
 HELD_GRAMS = 1_000_000
-#: Words whose evidence a worker remembers.
+#: Words, and letter sequences, whose evidence a worker remembers.
 HELD_WORDS = 300_000
 
 
@@ -94,21 +96,36 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return words.select("n_0", "n_1", F.explode(spelled(F.col("word"))).alias("gram")).groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
 
 
-class LetterModels(dict):
-    """The evidence of words, worked out when first asked for from letter sequences {gram: (n_0, n_1)}."""
+class Remembered(dict):
+    """The results of a function, each worked out when first asked for; all are forgotten when there are too many."""
 
-    def __init__(self, grams: dict[str, tuple[int, int]], policy: ToxicityPolicy):
+    def __init__(self, work: Callable[[str], float], most: int):
         super().__init__()
+        self.work, self.most = work, most
+
+    def __missing__(self, key: str) -> float:
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.work(key)
+        return value
+
+
+class LetterModels:
+    """The evidence of words, from the counts of letter sequences {gram: (n_0, n_1)}."""
+
+    def __init__(self, grams: dict[str, tuple[int, int]], policy: ToxicityPolicy):
         self.grams, self.policy = grams, policy
         self.after = [self.contexts({g: n[c] for g, n in grams.items()}) for c in (0, 1)]
-        self.levels = []  # of shorter sequences, the shortest last: how many different letters stand before each, and its contexts
+        self.levels = []  # of shorter sequences, the shortest first: how many different letters stand before each, and its contexts
         longer = [g for g, n in grams.items() if sum(n)]
         while longer and len(longer[0]) > 1:
             counts = Counter(g[1:] for g in longer)
-            self.levels.append((counts, self.contexts(counts)))
+            self.levels.insert(0, (counts, self.contexts(counts)))
             longer = list(counts)
-        self.levels.reverse()
-        self.backed = {"": 1 / max(len(longer), 1)}
+        self.each = 1 / max(len(longer), 1)
+        self.shared = Remembered(self.shared_chance, HELD_WORDS)
+        self.steps = Remembered(self.step, HELD_WORDS)
+        self.words = Remembered(self.word, HELD_WORDS)
 
     @staticmethod
     def contexts(counts: dict[str, int]) -> dict[str, tuple[int, int]]:
@@ -125,25 +142,22 @@ class LetterModels(dict):
             return lower
         return (max(n - self.policy.discount, 0.0) + (weight + self.policy.discount * context[1]) * lower) / (context[0] + weight)
 
-    def shared(self, gram: str) -> float:
+    def shared_chance(self, gram: str) -> float:
         """P(last letter | before) from what both classes share."""
-        if gram not in self.backed:
-            counts, contexts = self.levels[len(gram) - 1]
-            self.backed[gram] = self.chance(counts.get(gram, 0), contexts.get(gram[:-1]), self.shared(gram[1:]))
-        return self.backed[gram]
-
-    def __missing__(self, word: str) -> float:
-        marked, total = START * (ORDER - 1) + word + END, 0.0
-        for i in range(len(word) + 1):
-            gram = marked[i: i + ORDER]
-            lower, n = self.shared(gram[1:]), self.grams.get(gram, (0, 0))
-            ordinary, toxic = (self.chance(n[c], self.after[c].get(gram[:-1]), lower, self.policy.weight) for c in (0, 1))
-            total += np.log(toxic) - np.log(ordinary)
-        if len(self) > HELD_WORDS:
-            self.clear()
-            self.backed = {"": self.backed[""]}
-        self[word] = float(total)
-        return self[word]
+        if not gram:
+            return self.each
+        counts, contexts = self.levels[len(gram) - 1]
+        return self.chance(counts.get(gram, 0), contexts.get(gram[:-1]), self.shared[gram[1:]])
+
+    def step(self, gram: str) -> float:
+        """log P(last letter | before, toxic) - log P(.., ordinary)."""
+        lower, n = self.shared[gram[1:]], self.grams.get(gram, (0, 0))
+        ordinary, toxic = (self.chance(n[c], self.after[c].get(gram[:-1]), lower, self.policy.weight) for c in (0, 1))
+        return log(toxic / ordinary)
+
+    def word(self, word: str) -> float:
+        marked, steps = START * (ORDER - 1) + word + END, self.steps
+        return sum([steps[marked[i: i + ORDER]] for i in range(len(word) + 1)])
 
 
 def learn(docs: DataFrame, labelled: DataFrame, policy: ToxicityPolicy = ToxicityPolicy()) -> DataFrame:
@@ -205,7 +219,7 @@ def evidence_from(grams: DataFrame, policy: ToxicityPolicy) -> Callable[..., Dat
         state = shared.value  # one dictionary for each worker process
         if "models" not in state:
             state["models"] = LetterModels(state["grams"], policy)
-        known = state["models"].__getitem__
+        known = state["models"].words.__getitem__
         return pd.DataFrame([text_evidence(list(map(known, x.split())), policy.passage) for x in said], columns=["passage_evidence", "text_evidence"], dtype=float)
 
     return lambda rows, *more: rows.select("doc_id", *more, measured(F.array_join(terms(F.col("text")), " ")).alias("e")).select("doc_id", *more, "e.*")
@@ -219,8 +233,10 @@ def score(docs: DataFrame, labels: DataFrame, learnable: Column, policy: Toxicit
     either share, all serve both. Null and empty texts have no evidence. Without
     labels of both kinds every score is 0. Repeated rows each get a row; no rows give no rows.
     """
-    known = (docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)"), "doc_id")
-             .filter(learnable).withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
+    # Once written, the labels' size is known, and while they are few no text moves to meet them.
+    told = Workspace(docs.sparkSession, label="toxicity").write_parquet(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)"), "labels")
+    known = (docs.select("doc_id", "text").join(told, "doc_id").filter(learnable)
+             .withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
     kinds = {tuple(r) for r in known.groupBy("curve", "toxic").count().select("curve", "toxic").collect()}
     if len({toxic for _, toxic in kinds}) < 2:
         nothing = F.lit(0.0)

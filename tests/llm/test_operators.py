@@ -265,7 +265,7 @@ def test_every_letter_sequence_counts(spark, monkeypatch):
         assert got[word] == pytest.approx(want)
     assert got["zorkface"] > 0
     held = toxicity.LetterModels({r["gram"]: (r["n_0"], r["n_1"]) for r in toxicity.count_grams(labelled).collect()}, toxicity.ToxicityPolicy())
-    assert [held[w] for w in got] == pytest.approx(list(got.values()))  # also where workers hold the counts
+    assert [held.words[w] for w in got] == pytest.approx(list(got.values()))  # also where workers hold the counts
     found = []
     for common in (toxicity.COMMON_WORDS, 5):  # also with most words joined to the documents
         monkeypatch.setattr(toxicity, "COMMON_WORDS", common)

@@ -22,7 +22,7 @@ from cardflow.operators.screening import attach_profile, home_zips, too_big
 from cardflow.operators.screening import card_profile as profile_of
 from cardflow.operators.screening import enrich_transactions as enrich
 from cardflow.schemas import DECISION_LOG_COLUMNS, TRANSACTION_COLUMNS
-from cardflow.plans import loading, pipeline
+from cardflow.plans import loading, pipeline, scenarios
 from cardflow.schemas import CUSTOMERS
 from cardflow.sources.csv_files import read_typed_csv, write_csv
 from cardflow.sources.tables import SourceTables
@@ -127,6 +127,12 @@ def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.refund_reconciliation(_written_decisions(spark, folder))
 
 
+def rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each authorization rule costs and prevents: the history decided and settled again without it."""
+    t = _tables(spark, folder)
+    return scenarios.rule_impact(t.card_transactions, t.cards, t.customers, Workspace(spark, label="scenarios"))
+
+
 def balance_at_times(spark: SparkSession, folder: str) -> DataFrame:
     """For each card and time in the decision log, the card's balance in the stored history, to compare the two records."""
     t = _tables(spark, folder)

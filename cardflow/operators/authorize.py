@@ -21,6 +21,8 @@ from cardflow.operators.screening import attach_profile, card_profile
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.schemas import TRANSACTION_COLUMNS
 
+#: Cents that no balance reaches.
+NO_LIMIT = 1 << 62
 ORDER_COLUMNS = ["card_id", "timestamp", "transaction_id"]
 
 
@@ -67,11 +69,12 @@ def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
     return ordered.mapInArrow(fold.fold_chunks(starts), out_schema)
 
 
-def prepare_for_fold(screened: DataFrame) -> DataFrame:
+def prepare_for_fold(screened: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Adds the integer-cent columns the fold reads."""
+    limit = cents(F.col("credit_limit")) if "limit" in policy.rules else F.lit(NO_LIMIT)
     return (screened
             .withColumn("amount_c", cents(F.col("amount")))
-            .withColumn("limit_c", cents(F.col("credit_limit")))
+            .withColumn("limit_c", limit)
             .withColumn("open_c", cents(F.col("opening_balance")))
             .withColumn("screened", F.col("too_big") | F.col("too_far")))
 
@@ -90,7 +93,7 @@ def authorize_history(txns: DataFrame, cards: DataFrame, customers: DataFrame,
     profile = card_profile(cards, customers)
     t = attach_profile(txns, profile, policy)
     rejects = t.where(F.col("reason").isNotNull()).select(*TRANSACTION_COLUMNS, "reason")
-    decidable = prepare_for_fold(t.where(F.col("reason").isNull())).select(
+    decidable = prepare_for_fold(t.where(F.col("reason").isNull()), policy).select(
         *TRANSACTION_COLUMNS, "too_big", "too_far", "amount_c", "limit_c", "open_c", "screened")
     folded = fold_balances(decidable, num_chunks)
     return Authorization(decisions_from_fold(folded, TRANSACTION_COLUMNS), rejects)

@@ -56,8 +56,9 @@ def attach_profile(txns: DataFrame, profile: DataFrame, policy: Policy = DEFAULT
     t = t.withColumn("merchant_zip", zip_of(F.col("location")))
     t = t.withColumn("reason", reject_reason(F.col("_known"), F.col("amount"),
                                              F.col("credit_limit"), F.col("opening_balance")))
-    t = t.withColumn("too_big", too_big(F.col("amount"), F.col("credit_limit"), policy))
-    t = t.withColumn("too_far", ~location_ok(F.col("home_zip"), F.col("merchant_zip"), policy))
+    applies = lambda rule: F.lit(rule in policy.rules)
+    t = t.withColumn("too_big", applies("amount") & too_big(F.col("amount"), F.col("credit_limit"), policy))
+    t = t.withColumn("too_far", applies("location") & ~location_ok(F.col("home_zip"), F.col("merchant_zip"), policy))
     return t.drop("_known")
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Policy:
+    # The tests that a transaction has to pass.
+    rules: frozenset = frozenset({"amount", "location", "limit"})
     # A transaction declines when abs(amount) * amount_limit_divisor >= credit_limit,
     # i.e. when it is at least half of the limit.
     amount_limit_divisor: int = 2

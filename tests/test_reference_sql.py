@@ -12,7 +12,7 @@ import pytest
 
 from cardflow import jobs
 from cardflow.operators import authorize, patterns, quality, reports, screening, settlement
-from cardflow.plans import pipeline
+from cardflow.plans import pipeline, scenarios
 
 CASES = {
     "extract_zip": (jobs.extract_zip, screening.EXTRACT_ZIP_SQL),
@@ -50,6 +50,7 @@ CASES = {
     "settlement_summary": (jobs.settlement_summary, settlement.SETTLEMENT_SUMMARY_SQL),
     "credit_score_after_transactions": (jobs.credit_score_after_transactions,
                                         pipeline.CREDIT_SCORE_AFTER_TRANSACTIONS_SQL),
+    "rule_impact": (jobs.rule_impact, scenarios.RULE_IMPACT_SQL),
     "balance_at_times": (jobs.balance_at_times, patterns.BALANCE_AT_TIMES_SQL),
     "retry_after_decline": (jobs.retry_after_decline, patterns.RETRY_AFTER_DECLINE_SQL),
     "region_hops": (jobs.region_hops, patterns.REGION_HOPS_SQL),

@@ -8,6 +8,8 @@ session's spark.checkpoint.dir (see Workspace) and return what they read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from cardflow.operators.screening import attach_profile, home_zips, too_big
 from cardflow.operators.screening import card_profile as profile_of
 from cardflow.operators.screening import enrich_transactions as enrich
 from cardflow.schemas import DECISION_LOG_COLUMNS, TRANSACTION_COLUMNS
-from cardflow.plans import loading, pipeline, scenarios
+from cardflow.plans import increments, loading, pipeline, scenarios
 from cardflow.schemas import CUSTOMERS
 from cardflow.sources.csv_files import read_typed_csv, write_csv
 from cardflow.sources.tables import SourceTables
@@ -437,6 +439,25 @@ def settle_served_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.settle_served(authorizer.read_decisions(spark, ws.path("decisions")), t.cards, t.customers, ws)
 
 
+def settlement_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a card's balance and limit, from settling the topic's new decisions month by month on top of the days before."""
+    t = _tables(spark, folder)
+    ws = _live(spark, folder, "increment")
+    served = loading.serve_decisions(authorizer.read_decisions(spark, ws.path("decisions")), loading.TableStore(spark, ws.path("serving")))
+    cards = increments.Versions(ws.path("card_versions"), "card_id", ["credit_limit", "current_balance"])
+    scores = increments.Versions(ws.path("score_versions"), "customer_id", ["credit_score"])
+    day = increments.utc_day(F.col("publish_time"))
+    first, last = t.transaction_messages.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return t.cards.select("card_id", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), "credit_limit", "current_balance").limit(0)
+    start = first
+    for run in range((last.year - first.year) * 12 + last.month - first.month + 1):
+        after = (start.replace(day=1) + datetime.timedelta(days=32)).replace(day=1)
+        increments.settle_days(served, first, (start, after), t.cards, t.customers, cards, scores, run)
+        start = after
+    return cards.read(spark)
+
+
 def stream_batch_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose first live decision differs from the first batch decision."""
     ws = _live(spark, folder, "differences")

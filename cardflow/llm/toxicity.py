@@ -37,6 +37,8 @@ ORDER, START, END = 5, "^", "$"
 COMMON_WORDS = 50_000
 #: Letter sequences that a worker can hold, at about 200 bytes each.
 HELD_GRAMS = 1_000_000
+#: Labels that every worker can hold, at about 50 bytes each.
+HELD_LABELS = 1_000_000
 #: Words, and letter sequences, whose evidence a worker remembers.
 HELD_WORDS = 300_000
 
@@ -233,8 +235,9 @@ def score(docs: DataFrame, labels: DataFrame, learnable: Column, policy: Toxicit
     either share, all serve both. Null and empty texts have no evidence. Without
     labels of both kinds every score is 0. Repeated rows each get a row; no rows give no rows.
     """
-    # Once written, the labels' size is known, and while they are few no text moves to meet them.
+    # Once written, the labels can be counted, and while they are few no text moves to meet them.
     told = Workspace(docs.sparkSession, label="toxicity").write_parquet(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)"), "labels")
+    told = F.broadcast(told) if told.count() <= HELD_LABELS else told
     known = (docs.select("doc_id", "text").join(told, "doc_id").filter(learnable)
              .withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
     kinds = {tuple(r) for r in known.groupBy("curve", "toxic").count().select("curve", "toxic").collect()}

@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, remove shared lines, drop near copies, mix, encode.
 
 Run `run(spark, tables)`; every stage's result is written to the shared
-checkpoint folder, so a lost executor costs no more than the stage it ran.
+checkpoint folder, so a lost executor costs no more than the stage it ran. Null
+and empty texts fail the quality rules, repeated rows count as copies, columns
+that no stage knows pass through up to the last one, and no documents give none.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
+    """All documents, without the lines that ten or more of them share; a null text stays null, and n_chars follows where there is one."""
     kept = line_dedup.drop_common_lines(docs)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept_text"))
-    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return kept.select(row.alias("row")).select("row.*")
 
 

@@ -9,6 +9,7 @@ month by month, each month starting from the previous month's tables.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from cardflow.sources.topic import Topic, publish
 from cardflow.streaming import authorizer
 from cardflow.workspace import Workspace
 
+log = logging.getLogger(__name__)
 
 
 def event_order():
@@ -92,7 +94,8 @@ def full_cycle(tables, ws: Workspace, stage_decisions: bool = False) -> CycleRes
     """Load, publish in time order, authorize live, settle the decisions and load the results.
 
     With stage_decisions the live decisions are first loaded into the serving
-    store, keyed by topic position, and settled from there.
+    store, keyed by topic position, and settled from there. The run's table
+    `loads` tells which tables were loaded; refused ones are also logged.
     """
     spark = ws.spark
     store = loading.TableStore(spark, ws.path("serving"))
@@ -113,6 +116,9 @@ def full_cycle(tables, ws: Workspace, stage_decisions: bool = False) -> CycleRes
     write_csv(s.customers_updated, ws.path("customers_updated"))
     updated = loading.load_updated_tables(s.customers_updated, s.cards_updated, batch,
                                           tables.credit_card_types, store)
+    loads = ws.write_parquet(initial.union(updated), "loads")
+    for row in loads.where("not loaded and bad_rows > 0").collect():
+        log.warning("%s was not loaded: %d of %d rows are invalid", row["table_name"], row["bad_rows"], row["input_rows"])
     return CycleResult(initial, decisions, read_cards_csv(spark, ws.path("cards_updated")),
                        read_customers_csv(spark, ws.path("customers_updated")), updated)
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardflow.functions import casts, messages
 from cardflow.operators import reports, settlement
-from cardflow.plans import loading
+from cardflow.plans import loading, pipeline
+from cardflow.sources.tables import SourceTables
+from cardflow.workspace import Workspace
 
 TXN = "transaction_id long, card_id long, merchant_name string, timestamp timestamp_ntz, amount decimal(12,2), location string, transaction_type string, related_transaction_id string"
 
@@ -88,3 +91,20 @@ def test_decline_shares_and_headroom(spark):
     rows = {r["card_id"]: r for r in reports.card_limit_headroom(limits).collect()}
     assert (rows[1]["headroom_before"], rows[1]["headroom"], rows[1]["cut_below_balance"]) == (5, -5, True)
     assert (rows[2]["headroom"], rows[2]["cut_below_balance"]) == (None, False)
+
+
+def test_full_cycle_tells_what_it_loaded(spark, sf0001, caplog):
+    t = SourceTables(spark, sf0001)
+    one_card = t.cards.where("customer_id is not null and credit_limit > 1000 and current_balance is not null").join(t.customers.select("customer_id"), "customer_id").join(
+        t.credit_card_types.select("card_type_id"), "card_type_id").select(*t.cards.columns).limit(1).cache()
+    clean = t.card_transactions.limit(3).withColumns({"card_id": F.lit(one_card.first()["card_id"]), "transaction_id": F.monotonically_increasing_id()}).cache()
+    owner = t.customers.join(one_card.select("customer_id"), "customer_id", "left_semi")
+    for history, refused in ((clean, set()), (clean.union(clean), {"card_transactions", "batch_transactions"})):
+        ws, tables = Workspace(spark, label="told"), SimpleNamespace(customers=owner, credit_card_types=t.credit_card_types, cards=one_card, card_transactions=history)
+        caplog.clear()
+        pipeline.full_cycle(tables, ws)
+        loads = {r["table_name"]: r["bad_rows"] > 0 for r in spark.read.parquet(ws.path("loads")).collect()}
+        assert len(loads) == 7 and {name for name, bad in loads.items() if bad} == refused
+        assert {r.args[0] for r in caplog.records if r.name == pipeline.__name__} == refused
+        if not refused:
+            assert spark.read.parquet(ws.path("serving/batch_transactions")).where("status = 'pending'").isEmpty()

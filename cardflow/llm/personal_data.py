@@ -3,10 +3,12 @@
 Strict formats find e-mail addresses, IP addresses, card and phone numbers;
 their spans always stand. Loose generators propose more, also overlapping,
 spans. Boosted trees judge those by their format and the words before them.
-They learn from the strict formats: a proposal that covers such a span is
-personal data, others are not, and nothing that tells the strict formats apart
-is among the features. Each kind's threshold is calibrated on proposals that the trees
-have not seen. Only DataFrame and Spark ML functions run.
+They learn from strict spans rewritten as people also write them, such as a
+phone number without its plus sign or `name (at) host`, against broken spans and
+proposals that cannot be right, such as card numbers with a wrong check digit.
+Each kind's threshold is calibrated on such examples that the trees have not
+seen, and then selects among all other proposals. Only DataFrame and Spark ML
+functions run.
 """
 
 from __future__ import annotations
@@ -118,30 +120,62 @@ def _features() -> dict[str, Column]:
             "cue": flag(F.col("before").rlike(CUES)), "glued": flag(F.col("before").rlike(r"[\p{L}0-9_=\"]$") | F.col("after").rlike(r"[\p{L}0-9_]"))}
 
 
+def _plausible() -> Column:
+    """Whether a proposal could be personal data of its kind at all."""
+    value, digits = F.col("value"), F.length(_digits(F.col("value")))
+    date = value.rlike(r"(?:19|20)[0-9]{2}[-./\x20](?:0?[1-9]|1[0-2])[-./\x20][0-3]?[0-9](?![0-9])|(?<![0-9])[0-3]?[0-9][-./][0-3]?[0-9][-./](?:19|20)[0-9]{2}(?![0-9])")
+    return (F.when(F.col("kind") == "email", value.rlike(r"[.)\]]\x20?[A-Za-z]{2,}$") & ~value.rlike(r"\.\x20"))
+            .when(F.col("kind") == "ip", value.rlike(r"^(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.(?!$)|$)){4}$|^[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){7}$"))
+            .when(F.col("kind") == "card", F.when(digits.between(13, 19), luhn(value)).otherwise(False) & ~date)
+            .otherwise(digits.between(9, 15) & ~date))
+
+
+def _rewritten() -> Column:
+    """A strict span's value in one of the other forms in which people write its kind."""
+    value, one_of = F.col("value"), lambda *forms: F.element_at(F.array(*forms), (F.pmod(F.xxhash64("doc", "start"), F.lit(len(forms))) + 1).cast("int"))
+    bare = F.regexp_replace(value, r"^\+", "")
+    local = F.regexp_replace(value, r"^\+[0-9]{1,3}\x20", "")
+    return (F.when(F.col("kind") == "email", one_of(*[F.replace(value, F.lit("@"), F.lit(at)) for at in ("(at)", " (at) ", "[at]")]))
+            .when(F.col("kind") == "phone", one_of(bare, local, F.regexp_replace(F.regexp_replace(local, r"^\(", ""), r"[\x20().-]+", "-")))
+            .when(F.col("kind") == "card", one_of(value, F.regexp_replace(_digits(value), r"([0-9]{4})(?=[0-9])", "$1.")))
+            .otherwise(value))
+
+
 def _judged(proposals: DataFrame, policy: RedactionPolicy) -> DataFrame:
-    """The proposals (with `known`) that the trees select, with their score."""
+    """Those of the open proposals that the trees select, with their score.
+
+    proposals tell whether they are `strict` spans, or else whether they are
+    `taken`, as they overlap one. The label is 1 or 0 for examples, null for open ones.
+    """
+    example = lambda value, label: F.struct(value.alias("value"), label.cast("int").alias("label"))
+    broken = F.substring(F.col("value"), F.lit(1), F.ceil(F.length("value") / 2).cast("int"))
+    forms = (F.when(F.col("strict"), F.array(example(_rewritten(), F.lit(1)), example(broken, F.lit(0))))
+             .when(~F.col("taken"), F.array(example(F.col("value"), F.when(~_plausible(), 0)))))
+    judged = proposals.withColumn("form", F.explode(forms)).select("doc", "kind", "start", "end", "before", "after", "form.*")
     inputs = _features()
-    rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(proposals.withColumns(inputs))
+    rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(judged.withColumns(inputs))
     fold = F.pmod(F.xxhash64("doc"), F.lit(2))
-    fitting = rows.filter(fold == 0).orderBy(F.xxhash64("doc", "start", "kind")).limit(policy.fit_rows).select("features", F.col("known").cast("int").alias("label")).checkpoint()
+    fitting = (rows.filter((fold == 0) & F.col("label").isNotNull()).orderBy(F.xxhash64("doc", "start", "kind"), "label").limit(policy.fit_rows)
+               .select("features", "label").checkpoint())
     if fitting.select("label").distinct().count() < 2:
-        return proposals.filter(F.lit(False)).withColumn("score", F.lit(0.0))
+        return judged.filter(F.lit(False)).withColumn("score", F.lit(0.0))
     model = GBTClassifier(maxIter=policy.trees, maxDepth=policy.depth, seed=42).fit(fitting)
-    scored = model.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], 3)).select("doc", "kind", "start", "end", "value", "known", "score", fold.alias("fold")).checkpoint()
-    # The lowest score from which on a kind's unseen proposals are personal data often enough; scores are few after rounding.
+    scored = model.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], 3)).select("doc", "kind", "start", "end", "label", "score", fold.alias("fold")).checkpoint()
+    # The lowest score from which on a kind's unseen examples are personal data often enough; scores are few after rounding.
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    steps = (scored.filter("fold = 1").groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("right"))
+    steps = (scored.filter("fold = 1 and label is not null").groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum("label").alias("right"))
              .withColumn("precise", F.sum("right").over(above) / F.sum("n").over(above)))
     cuts = steps.filter(F.col("precise") >= policy.precision).groupBy("kind").agg(F.greatest(F.min("score"), F.lit(policy.least)).alias("cut"))
-    return scored.join(cuts, "kind").filter(F.col("score") >= F.col("cut")).drop("cut", "fold")
+    return scored.filter("label is null").join(cuts, "kind").filter(F.col("score") >= F.col("cut")).drop("cut", "fold", "label")
 
 
 def find_spans(docs: DataFrame, policy: RedactionPolicy = RedactionPolicy()) -> DataFrame:
     """(doc_id, doc, base, added) for every row of docs (doc_id, text): arrays of (kind, start, end), in text order by kind.
 
     base has the strict spans. added has those that the trees select and that
-    overlap no strict one; of overlapping ones the highest score stays. Null and
-    empty texts have none. Repeated rows each get a row; no rows give no rows.
+    overlap no strict one; of overlapping ones the highest score stays. A kind of
+    which the corpus has no strict spans to learn from gets none. Null and empty
+    texts have none. Repeated rows each get a row; no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = lambda k: F.transform(F.col(k), lambda x: F.struct(F.lit(k).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
@@ -149,10 +183,11 @@ def find_spans(docs: DataFrame, policy: RedactionPolicy = RedactionPolicy()) ->
              .withColumns(strict_spans(F.col("text")))
              .select("doc_id", "doc", F.concat(*[kind(k) for k in KINDS]).alias("base"), _proposals(F.col("text")).alias("proposed")).checkpoint())
     meets = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
-    known = lambda p: F.exists("base", lambda b: meets(b, p))
+    taken = lambda p: F.exists("base", lambda b: meets(b, p))
+    strict = lambda p: F.exists("base", lambda b: (b["kind"] == p["kind"]) & (b["start"] == p["start"]) & (b["end"] == p["end"]))
     proposals = (found.filter(F.size("proposed") > 0).dropDuplicates(["doc"])
-                 .select("doc", F.explode(F.transform("proposed", lambda p: F.struct(p.alias("p"), known(p).alias("known")))).alias("x")).select("doc", "x.p.*", "x.known"))
-    chosen = _judged(proposals, policy).filter(~F.col("known"))
+                 .select("doc", F.explode(F.transform("proposed", lambda p: F.struct(p.alias("p"), strict(p).alias("strict"), taken(p).alias("taken")))).alias("x")).select("doc", "x.p.*", "x.strict", "x.taken"))
+    chosen = _judged(proposals, policy)
     best = F.struct("score", (-F.col("start")).alias("early"), "kind", "start", "end")
     per_doc = chosen.groupBy("doc").agg(F.sort_array(F.collect_list(best), asc=False).alias("ranked"))
     # Ranked from the best, a span stays if it overlaps none that stays before it.

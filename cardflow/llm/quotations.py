@@ -1,14 +1,17 @@
 """Rebuilding conversations from messages that quote each other.
 
-Mail and forum messages repeat what they answer behind `>` marks. Every quoted
-line is hashed in a normalised form and joined to the first message that wrote
-it, which shows what a message replies to. Following the replies to their
-start gives conversations in reply order, free of quotes.
+Mail and forum messages repeat what they answer behind `>` marks. A quoted
+passage is hashed together with the deeper levels that it quotes itself, and
+joined to the nearest earlier message that wrote the same. So an answer to one
+of many messages that only say "Thanks!" finds the one with the right history.
+Where a passage is quoted in part, its single lines tell. Following the replies
+to their start gives conversations in reply order, free of quotes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import pandas as pd
 import xxhash
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow._shipping import ship_by_value
+from cardflow.operators.ordering import last_seen
 
 ship_by_value(__name__)
 
@@ -23,30 +27,49 @@ MARKS = r"\s{0,3}(?:>\s?)+"
 
 
 def parse(text: str | None) -> tuple[str, list[int], list[dict]]:
-    """What a message says itself, the hashes of its own lines, and those of quoted ones with their level; blank lines have none."""
-    own, quoted = [], []
+    """What a message says itself, the hashes of all that it wrote, and those of what it quotes.
+
+    Both have a hash for every line and, for every level, one of all lines down to
+    that level; blank lines don't count. Of quotes, a lower rank tells more: more
+    levels that agree come first, then lines of shallow levels. Longer lines weigh more.
+    """
+    own, levels = [], defaultdict(list)
     for line in (text or "").split("\n"):
         marks = re.match(MARKS, line)
         words = " ".join(line[marks.end() if marks else 0:].lower().split())
-        digest = xxhash.xxh64_intdigest(words.encode()) - (1 << 63)
         if not marks:
-            own.append((line, digest if words else None))
-        elif words:
-            quoted.append({"level": marks[0].count(">"), "line": digest})
-    return "\n".join(x for x, _ in own).strip(), sorted({h for _, h in own if h is not None}), quoted
+            own.append(line)
+        if words:
+            levels[marks[0].count(">") if marks else 0].append(words)
+    key = lambda digest: digest.intdigest() - (1 << 63)
+    written = {key(xxhash.xxh64(x)) for x in levels[0]}
+    quoted = [{"rank": level, "weight": len(x), "key": key(xxhash.xxh64(x))} for level in levels if level for x in levels[level]]
+    for top in (0, 1):  # as others would quote this message, and as the message that this one answers
+        passages = xxhash.xxh64(seed=1)
+        for level in sorted(x for x in levels if x >= top) if levels[top] else []:
+            passages.update("\n".join([f"\n{level - top}", *levels[level]]))
+            if top:
+                quoted.append({"rank": -level, "weight": 1, "key": key(passages)})
+            else:
+                written.add(key(passages))
+    return "\n".join(own).strip(), sorted(written), quoted
 
 
 def find_parents(parsed: DataFrame) -> DataFrame:
-    """(message_id, parent_id): the earlier message that wrote most of what a message quotes at its shallowest known level.
+    """(message_id, parent_id): the earlier message that a message answers.
 
-    A line that several messages wrote is the first one's; of equal candidates the first message wins.
+    Each thing quoted points to the nearest earlier message that wrote it. The
+    lowest rank decides, then the most weight, then the latest message.
     """
-    writers = parsed.select("message_id", F.explode("own").alias("line")).groupBy("line").agg(F.min("message_id").alias("writer"))
     quotes = parsed.select("message_id", F.explode("quoted").alias("quote")).select("message_id", "quote.*")
-    votes = (quotes.join(writers, "line").filter("writer < message_id")
-             .groupBy("message_id", "level", "writer").agg(F.count("*").alias("n")))
-    best = F.min(F.struct("level", (-F.col("n")).alias("fewest"), "writer"))
-    return votes.groupBy("message_id").agg(best.alias("best")).select("message_id", F.col("best.writer").alias("parent_id"))
+    writers = parsed.select("message_id", F.explode("written").alias("key")).join(quotes.select("key").distinct(), "key", "left_semi")
+    both = quotes.withColumn("writes", F.lit(0)).unionByName(
+        writers.withColumns({"writes": F.lit(1), "writer": F.col("message_id")}), allowMissingColumns=True)
+    # A message's quotes come before what it writes, so it never answers itself.
+    found = last_seen(both, ["key"], ["message_id", "writes"], "writer", "parent").where("writes = 0 and parent is not null")
+    votes = found.groupBy("message_id", "rank", "parent").agg(F.sum("weight").alias("weight"))
+    best = F.min_by("parent", F.struct("rank", -F.col("weight"), -F.col("parent")))
+    return votes.groupBy("message_id").agg(best.alias("parent_id"))
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:
@@ -59,9 +82,9 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     conversation_id. Repeated rows stay. No rows give no rows.
     """
 
-    @F.pandas_udf("body string, own array<long>, quoted array<struct<level:int,line:long>>")
+    @F.pandas_udf("body string, written array<long>, quoted array<struct<rank:int,weight:long,key:long>>")
     def parts(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parse(t) for t in texts], columns=["body", "own", "quoted"])
+        return pd.DataFrame([parse(t) for t in texts], columns=["body", "written", "quoted"])
 
     parsed = messages.select("message_id", "role", parts("text").alias("p")).select("message_id", "role", "p.*").checkpoint()
     parents = find_parents(parsed.filter("message_id is not null"))

@@ -214,6 +214,21 @@ def test_personal_data(spark, none):
     assert personal_data.find_spans(none).isEmpty()
 
 
+def test_personal_data_in_other_forms_is_added(spark):
+    # Made-up addresses and numbers; every third text writes them in a form that the strict formats miss.
+    rng, texts, want = np.random.default_rng(5), [], {}
+    for i in range(600):
+        a, b, c = (int(x) for x in rng.integers(1000, 9999, 3))
+        phone, mail = f"1 (555) 555-{a}", f"user{b} (at) mail{c}.example.com"
+        shown = [f"+{phone}", mail.replace(" (at) ", "@")] if i % 3 == 0 else [phone, mail] if i % 3 == 1 else [f"on 2024-01-15 10 we had {a} of {b}-{a}", "noon (at) home. Then"]
+        text = f"{prose(i, 12)} {shown[i % 2]} {prose(i + 1, 5)}"
+        texts.append((i, text))
+        if i % 3 == 1:
+            want[i] = [("email" if i % 2 else "phone", text.index(shown[i % 2]), text.index(shown[i % 2]) + len(shown[i % 2]))]
+    got = {r["doc_id"]: [tuple(x) for x in r["added"]] for r in personal_data.find_spans(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert {k: v for k, v in got.items() if v} == want
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark, none):
     # A made-up insult marks the toxic texts.
     texts = [(i, prose(i, 60) + (" you zorkface " + prose(i + 1, 9)) * (i % 3 == 0)) for i in range(600)]
@@ -281,3 +296,55 @@ def test_quotes_show_the_conversation(spark):
            quotations.link_conversations(spark.createDataFrame(mail, "message_id long, role string, text string")).collect()}
     assert got == {1: (1, 0, None, "Hello there\nsecond line"), 2: (1, 1, 1, "Hi!"), 3: (1, 2, 2, "Thanks"), 4: (1, 1, 1, "Me too"),
                    5: (5, 0, None, "New topic"), 6: (6, 0, None, ""), None: (None, 0, None, "lost")}
+
+
+def test_replies_find_the_nearest_message_with_the_quoted_history(spark):
+    # Made-up short messages, many of them equal, quoted whole, in part or with another history.
+    rng = np.random.default_rng(3)
+    said = ["Thanks!", "Yes.", "No, later", "See you\nat noon", "Fine by me\nand by Ann"]
+    mail: list[tuple[int, str, str]] = []
+    for i in range(300):
+        text = said[rng.integers(len(said))]
+        if mail and rng.random() < 0.8:
+            lines = mail[rng.integers(len(mail))][2].split("\n")
+            lines = [x for x in lines if not x.startswith("> > ")] if rng.random() < 0.5 else lines
+            text = "\n".join(["> " + x for x in lines[rng.integers(2) * (len(lines) > 2):]] + [text])
+        mail.append((i, "user", text))
+
+    def levels(text):
+        found = {}
+        for line in text.split("\n"):
+            body = line.replace("> ", "")
+            found.setdefault((len(line) - len(body)) // 2, []).append(" ".join(body.lower().split()))
+        return found
+
+    parsed = [levels(t) for _, _, t in mail]
+
+    def parent(i):
+        quoted = {k - 1: v for k, v in parsed[i].items() if k}
+        for depth in sorted(quoted, reverse=True) if 0 in quoted else []:
+            upto = lambda x: {k: v for k, v in x.items() if k <= depth}
+            same = [j for j in range(i) if depth in parsed[j] and upto(parsed[j]) == upto(quoted)]
+            if same:
+                return same[-1]
+        for depth in sorted(quoted):
+            weight = Counter()
+            for line in quoted[depth]:
+                writers = [j for j in range(i) if line in parsed[j].get(0, [])]
+                if writers:
+                    weight[writers[-1]] += len(line)
+            if weight:
+                return max(weight, key=lambda j: (weight[j], j))
+        return None
+
+    found = quotations.link_conversations(spark.createDataFrame(mail, "message_id long, role string, text string"))
+    assert {r["message_id"]: r["parent_id"] for r in found.collect()} == {i: parent(i) for i in range(300)}
+
+
+def test_quotations_in_odd_tables(spark, none):
+    # Made-up messages: a repeated row, a very long text, and columns that the result also has.
+    long = "word " * 100_000
+    mail = [(1, "user", long, 7), (2, "user", f"> {long}\nRead it", 7), (2, "user", f"> {long}\nRead it", 7), (3, None, "", None)]
+    got = quotations.link_conversations(spark.createDataFrame(mail, "message_id long, role string, text string, turn int"))
+    assert rows(got.select("message_id", "parent_id", "conversation_id", "turn")) == [(1, None, 1, 0), (2, 1, 1, 1), (2, 1, 1, 1), (3, None, 3, 0)]
+    assert quotations.link_conversations(none.select(F.col("doc_id").alias("message_id"), F.col("lang").alias("role"), "text")).isEmpty()

@@ -29,7 +29,7 @@ from cardflow.schemas import CUSTOMERS
 from cardflow.sources.csv_files import read_typed_csv, write_csv
 from cardflow.sources.tables import SourceTables
 from cardflow.sources.topic import Topic, read_stream
-from cardflow.streaming import authorizer, decoding, monitors
+from cardflow.streaming import authorizer, decoding, monitors, replay
 from cardflow.workspace import Workspace
 
 
@@ -418,6 +418,15 @@ def spending_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.spending_bursts(_monitor(spark, folder, lambda decoded: decoded, "bursts"))
 
 
+def late_event_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's transactions decided in event order, however late they came, with what was decided on arrival."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, label="replay")
+    ledger = replay.Ledger(ws.path("ledger"))
+    replay.replay_late_events(spark, _table_topic(spark, folder), t.cards, t.customers, ledger, ws.path("checkpoint"))
+    return replay.replayed_decisions(ledger.read(spark))
+
+
 def stream_card_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's running balance and decision counts after the whole topic."""
     ws = _live(spark, folder, "balances")

@@ -89,14 +89,14 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     parsed = messages.select("message_id", "role", parts("text").alias("p")).select("message_id", "role", "p.*").checkpoint()
     parents = find_parents(parsed.filter("message_id is not null"))
     ids = parsed.select("message_id").filter("message_id is not null").distinct()
-    # Each round doubles how far a message sees up its chain of replies.
+    # Each round doubles how far a message sees up its chain of replies; those that see its start are done.
     chain = (ids.join(parents, "message_id", "left")
-             .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("turn")).checkpoint())
-    while True:
-        above = chain.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"))
-        chain = chain.join(above, "top").select("message_id", "parent_id", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), "more").checkpoint()
-        if chain.filter("more > 0").isEmpty():
-            break
-        chain = chain.drop("more")
-    return parsed.join(chain, "message_id", "left").select(
+             .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("turn"),
+                     F.col("parent_id").isNull().alias("done")).checkpoint())
+    done, going = chain.filter("done"), chain.filter("not done")
+    while not going.isEmpty():
+        above = done.union(going).select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"), F.col("done").alias("last"))
+        seen = going.join(above, "top").select("message_id", "parent_id", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), F.col("last").alias("done")).checkpoint()
+        done, going = done.union(seen.filter("done")), seen.filter("not done")
+    return parsed.join(done, "message_id", "left").select(
         F.col("top").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"), "message_id", "parent_id", "role", F.col("body").alias("text"))

@@ -201,6 +201,19 @@ def test_repeated_strings_go(docs, texts, none, monkeypatch):
     assert repeated_text.remove_repeats(none).isEmpty()
 
 
+def test_texts_without_repeats_have_no_spans_in_any_session(spark):
+    # Made-up texts; the last one holds bytes that are no UTF-8.
+    docs = spark.createDataFrame([(0, bytearray(b"once")), (1, None), (2, bytearray(b"\xff\xfe" * 40))], "doc_id long, body binary").selectExpr("doc_id", "cast(body AS string) AS text")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for on in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", on)
+            got = repeated_text.remove_repeats(docs, 100).orderBy("doc_id").collect()
+            assert [tuple(r) for r in got] == [(0, 4, 0, 0, b"once"), (1, 0, 0, 0, b""), (2, 80, 0, 0, b"\xff\xfe" * 40)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
 def test_personal_data(spark, none):
     # Made-up addresses and numbers.
     odd = ["mail a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 300.1.1.1 001.002.003.255", "4111 1111 1111 1111 4111-1111-1111-1112", "+1 (847) 555-7819 +12 +1((((9",

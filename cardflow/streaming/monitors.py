@@ -1,8 +1,9 @@
 """Stateful monitors of the topic: late events and re-delivered transactions.
 
-Both keep a small state per key in the state store (the latest event time
-per card; the first position per transaction id) and compare each
-micro-batch's rows, in arrival order, against it.
+Both compare each micro-batch's rows, in arrival order, against what came
+before: the latest event time of each card, or the first position of each
+transaction id. Transaction ids are dealt into buckets, and the state store
+holds one entry for each bucket, so that a task looks at many ids at once.
 """
 
 from __future__ import annotations
@@ -36,8 +37,19 @@ DUP_OUT = T.StructType([
     T.StructField("first_partition", T.IntegerType()),
     T.StructField("first_offset", T.LongType()),
 ])
-DUP_STATE = T.StructType([T.StructField("first_partition", T.IntegerType()),
-                          T.StructField("first_offset", T.LongType())])
+#: What a bucket knows: rows of 64-bit integers, the key first.
+STATE = T.StructType([T.StructField("known", T.BinaryType())])
+#: A stream keeps its number of buckets for as long as its checkpoint lives.
+BUCKETS = 2048
+
+
+def _after_known(pdfs: Iterator[pd.DataFrame], state, columns: list[str]) -> tuple[pd.DataFrame, int]:
+    """The bucket's known rows with its new ones in arrival order behind them, and how many are known."""
+    new = pd.concat(list(pdfs), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+    if not state.exists:
+        return new.reset_index(drop=True), 0
+    known = pd.DataFrame(np.frombuffer(state.get[0], np.int64).reshape(-1, len(columns)), columns=columns)
+    return pd.concat([known, new], ignore_index=True), len(known)
 
 
 def _late_in_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -54,19 +66,20 @@ def _late_in_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     yield out
 
 
-def _dups_in_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
-    if state.exists:
-        fp, fo = state.get
-        dup = pdf
-    else:
-        fp, fo = int(pdf["topic_partition"].iloc[0]), int(pdf["msg_offset"].iloc[0])
-        state.update((fp, fo))
-        dup = pdf.iloc[1:]
-    out = dup[["topic_partition", "msg_offset", "transaction_id"]].copy()
-    out["first_partition"] = np.int32(fp)
-    out["first_offset"] = np.int64(fo)
-    yield out
+def _dups_in_bucket(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    first = ["transaction_id", "first_partition", "first_offset"]
+    pdfs = (x.assign(first_partition=x["topic_partition"], first_offset=x["msg_offset"]) for x in pdfs)
+    rows, _ = _after_known(pdfs, state, first)
+    again = rows["transaction_id"].duplicated()
+    firsts = rows.loc[~again, first]
+    state.update((firsts.to_numpy(np.int64).tobytes(),))
+    dups = rows.loc[again, ["topic_partition", "msg_offset", "transaction_id"]].merge(firsts, on="transaction_id")
+    yield dups.astype({"topic_partition": "int32", "msg_offset": "int64", "first_partition": "int32", "first_offset": "int64"})
+
+
+def _by_bucket(rows: DataFrame, key: str, look, out: T.StructType) -> DataFrame:
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+    return dealt.groupBy("bucket").applyInPandasWithState(look, out, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def late_messages(decoded: DataFrame) -> DataFrame:
@@ -83,8 +96,7 @@ def late_messages(decoded: DataFrame) -> DataFrame:
 def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose transaction_id arrived before, with the first arrival's position."""
     rows = decoded.select("topic_partition", "msg_offset", "publish_time", "transaction_id")
-    return rows.groupBy("transaction_id").applyInPandasWithState(
-        _dups_in_group, DUP_OUT, DUP_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _by_bucket(rows, "transaction_id", _dups_in_bucket, DUP_OUT)
 
 
 ship_by_value(__name__)

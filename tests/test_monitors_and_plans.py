@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime
 import io
 import tempfile
 
@@ -48,6 +49,28 @@ def test_duplicate_deliveries_match_a_window_query(spark, sf0001):
     assert _stream(spark, sf0001, monitors.duplicate_deliveries) == want
 
 
+def test_monitors_keep_few_entries_and_remember_earlier_batches(spark, tmp_path, monkeypatch):
+    # Made-up messages: 60 transactions on 12 cards, sent twice; the second batch is an hour early.
+    monkeypatch.setattr(monitors, "BUCKETS", 4)
+    start = datetime.datetime(2026, 1, 1)
+    for build, late in ((monitors.duplicate_deliveries, False),):
+        root = f"{tmp_path}/{late}"
+        for batch in range(2):
+            sent = [(i % 3, 100 * batch + i, start + datetime.timedelta(days=batch, minutes=i), i, i % 12, start + datetime.timedelta(minutes=i - 60 * batch)) for i in range(60)]
+            schema = "topic_partition int, msg_offset long, publish_time timestamp, transaction_id long, card_id long, timestamp timestamp_ntz"
+            spark.createDataFrame(sent, schema).write.mode("append").parquet(f"{root}/in")
+            q = (build(spark.readStream.schema(schema).parquet(f"{root}/in")).writeStream.format("parquet")
+                 .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start(f"{root}/out"))
+            q.awaitTermination()
+            assert 0 < q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+        got = {tuple(r) for r in spark.read.parquet(f"{root}/out").collect()}
+        if late:
+            time = lambda i: start + datetime.timedelta(minutes=i)
+            assert got == {(i % 3, 100 + i, i % 12, time(i - 60), time(48 + i % 12), (108 + i % 12 - i) * 60) for i in range(60)}
+        else:
+            assert got == {(i % 3, 100 + i, i, i % 3, i) for i in range(60)}
+
+
 def _plan(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

@@ -2,8 +2,8 @@
 
 Both compare each micro-batch's rows, in arrival order, against what came
 before: the latest event time of each card, or the first position of each
-transaction id. Transaction ids are dealt into buckets, and the state store
-holds one entry for each bucket, so that a task looks at many ids at once.
+transaction id. Keys are dealt into buckets, and the state store holds one
+entry for each bucket, so that a task looks at many keys at once.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ LATE_OUT = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),
     T.StructField("seen_max", T.TimestampNTZType()),
 ])
-LATE_STATE = T.StructType([T.StructField("seen_max", T.TimestampNTZType())])
-
 DUP_OUT = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -52,17 +50,16 @@ def _after_known(pdfs: Iterator[pd.DataFrame], state, columns: list[str]) -> tup
     return pd.concat([known, new], ignore_index=True), len(known)
 
 
-def _late_in_group(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ARRIVAL, kind="stable").reset_index(drop=True)
-    ts = pdf["timestamp"].astype("datetime64[ns]")
-    prior = ts.cummax().shift(1)
-    if state.exists:
-        seen = pd.Timestamp(state.get[0])
-        prior = prior.fillna(seen).clip(lower=seen)
-    late = prior.notna() & (ts < prior)
-    state.update((ts.max() if not state.exists else max(ts.max(), pd.Timestamp(state.get[0])),))
-    out = pdf.loc[late, ["topic_partition", "msg_offset", "card_id", "timestamp"]].copy()
-    out["seen_max"] = prior[late].values
+def _late_in_bucket(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    pdfs = (x.assign(time=x["timestamp"].astype("datetime64[ns]").astype("int64")) for x in pdfs)
+    rows, n_known = _after_known(pdfs, state, ["card_id", "time"])
+    latest = rows.groupby("card_id")["time"].cummax()
+    newest = ~rows["card_id"].duplicated(keep="last")
+    state.update((np.column_stack([rows["card_id"][newest], latest[newest]]).astype(np.int64).tobytes(),))
+    late = rows["time"] < latest  # then the latest time is that of an earlier row
+    late[:n_known] = False
+    out = rows.loc[late, ["topic_partition", "msg_offset", "card_id", "timestamp"]].astype({"topic_partition": "int32", "msg_offset": "int64"})
+    out["seen_max"] = latest[late].astype("datetime64[ns]")
     yield out
 
 
@@ -86,8 +83,7 @@ def late_messages(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose event time is before the latest one seen earlier for the card."""
     rows = decoded.where(F.col("card_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "topic_partition", "msg_offset", "publish_time", "card_id", "timestamp")
-    late = rows.groupBy("card_id").applyInPandasWithState(
-        _late_in_group, LATE_OUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    late = _by_bucket(rows, "card_id", _late_in_bucket, LATE_OUT)
     seconds = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("seen_max"))
     return late.select("topic_partition", "msg_offset", "card_id", "timestamp", "seen_max",
                        seconds.cast("long").alias("late_seconds"))

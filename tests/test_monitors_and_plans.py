@@ -53,7 +53,7 @@ def test_monitors_keep_few_entries_and_remember_earlier_batches(spark, tmp_path,
     # Made-up messages: 60 transactions on 12 cards, sent twice; the second batch is an hour early.
     monkeypatch.setattr(monitors, "BUCKETS", 4)
     start = datetime.datetime(2026, 1, 1)
-    for build, late in ((monitors.duplicate_deliveries, False),):
+    for build, late in ((monitors.late_messages, True), (monitors.duplicate_deliveries, False)):
         root = f"{tmp_path}/{late}"
         for batch in range(2):
             sent = [(i % 3, 100 * batch + i, start + datetime.timedelta(days=batch, minutes=i), i, i % 12, start + datetime.timedelta(minutes=i - 60 * batch)) for i in range(60)]

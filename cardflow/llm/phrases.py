@@ -32,6 +32,8 @@ ship_by_value(__name__)
 
 #: Words of a block, after which the next text starts a new one.
 BLOCK = 4_000_000
+#: A block's pairs are counted and handed on in so many parts, so that a task never holds all of them in working copies.
+PARTS = 16
 #: Characters between pieces, all turned into the first of them, which no word can hold.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 ONE_BREAK = bytes.maketrans(BREAKS, BREAKS[:1] * len(BREAKS))
@@ -101,18 +103,25 @@ def merge_neighbours(last: bool):
         if not len(relation) or not len(frequent):
             return schema.empty_table()
         block, lists = relation.column("block")[0].as_py(), relation.column("places").combine_chunks()
+        frequent = frequent.sort_by("id")  # rows that are alike and stand together take little room on their way
         places, ids = lists.flatten().to_numpy(), frequent.column("id").to_numpy()
         numbers = frequent.column("place").to_numpy() & (1 << NUMBER_BITS) - 1
         kept = np.full(max(places.max(), numbers.max()) + 2, -1, np.int32)  # its last place answers for -1
         kept[numbers] = np.arange(len(numbers), dtype=np.int32)
         places = kept[places]
-        at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-        pairs, number, n = np.unique(places[at].astype(np.int64) * len(ids) + places[at + 1], return_inverse=True, return_counts=True)
-        out = [_rows(schema, len(pairs), place=(block << NUMBER_BITS) + np.arange(len(pairs)), first=ids[pairs // len(ids)], rest=ids[pairs % len(ids)], n=n)]
+        first, rest = places[:-1], places[1:]
+        paired = (first >= 0) & (rest >= 0)
+        before = np.cumsum(np.bincount(first[paired], minlength=len(ids)))
+        part = np.where(paired, (before * PARTS // (before[-1] + 1)).astype(np.int8)[first], np.int8(PARTS))
+        merged, found, out = np.full(len(places), -1, np.int32), 0, []
+        for one in range(PARTS):
+            at = np.flatnonzero(part == one)
+            pairs, number, n = np.unique(first[at].astype(np.int64) * len(ids) + rest[at], return_inverse=True, return_counts=True)
+            merged[at] = found + number
+            out.append(_rows(schema, len(pairs), place=(block << NUMBER_BITS) + found + np.arange(len(pairs)), first=ids[pairs // len(ids)], rest=ids[pairs % len(ids)], n=n))
+            found += len(pairs)
         if not last:
-            places = np.full(len(places), -1, np.int32)
-            places[at] = number
-            out.append(_relation(schema, block, places, np.cumsum(lists.value_lengths().to_numpy())))
+            out.append(_relation(schema, block, merged, np.cumsum(lists.value_lengths().to_numpy())))
         return pa.Table.from_batches(out)
 
     return merge

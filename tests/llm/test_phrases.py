@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardflow.llm import phrases
@@ -59,3 +60,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
     huge = 3_000_000_000_000_000
     row = spark.createDataFrame([(huge, [huge + 1, huge], [huge + 2, huge])], "a long, beginnings array<long>, endings array<long>")
     assert row.select(phrases.weakest_cut().alias("c")).select("c.*").first()[:] == (2_000_000 * huge // (2 * huge + 3), 1, huge + 1, huge + 2)
+
+
+def test_pairs_of_a_block_are_handed_on_in_parts():
+    said = np.random.default_rng(5).integers(0, 1000, 50_000).astype(np.int32)
+    relation = pa.table({"block": [7], "places": pa.array([said], pa.list_(pa.int32()))})
+    place = (7 << phrases.NUMBER_BITS) + np.arange(1000)
+    out = phrases.merge_neighbours(False)(relation, pa.table({"place": place, "id": place}))
+    pairs = [b for b in out.to_batches() if b.column("place").null_count == 0]
+    assert max(b.num_rows for b in pairs) < sum(b.num_rows for b in pairs) / 8
+    named = {p & (1 << phrases.NUMBER_BITS) - 1: (f - place[0], r - place[0], n) for b in pairs for p, f, r, n in zip(*[b.column(c).to_pylist() for c in ("place", "first", "rest", "n")])}
+    counts = Counter(zip(said[:-1].tolist(), said[1:].tolist()))
+    assert sorted(named.values()) == sorted((*pair, n) for pair, n in counts.items())
+    merged = out.to_batches()[-1].column("places")[0].as_py()
+    assert [named[m][:2] for m in merged[:-1]] == list(zip(said[:-1], said[1:])) and merged[-1] == -1

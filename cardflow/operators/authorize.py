@@ -58,9 +58,9 @@ def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
     summaries = [r.asDict() for r in narrow.mapInArrow(fold.summarize_chunks, fold.SUMMARY_SCHEMA).collect()]
 
     def exact_end(requests):
-        asked = narrow.where(F.col("chunk").isin(list(requests)))
-        rows = asked.mapInArrow(fold.first_segment_ends(requests),
-                                  "chunk int, card_id long, end_c long").collect()
+        ends = narrow.mapInArrow(fold.first_segment_ends(requests), "chunk int, card_id long, end_c long")
+        # A chunk is a partition, so only the asked ones are read, however large the table is.
+        rows = spark.sparkContext.runJob(ends.rdd, list, sorted(requests))
         return {r["chunk"]: r["end_c"] for r in rows}
 
     starts = fold.resolve_starts(summaries, exact_end)

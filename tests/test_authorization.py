@@ -8,7 +8,8 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.operators.authorize import authorize_history, decision_table
+from cardflow.operators import fold
+from cardflow.operators.authorize import authorize_history, decision_table, fold_balances
 from cardflow.schemas import CARDS, CUSTOMERS, TRANSACTIONS
 from cardflow.sources.tables import SourceTables
 
@@ -88,3 +89,28 @@ def test_each_card_ends_at_opening_plus_pending(spark, sf001):
     check = last.join(t.cards.select("card_id", "current_balance"), "card_id").where(
         F.col("last") != F.col("current_balance") + F.coalesce("moved", F.lit(0)))
     assert check.count() == 0
+
+
+def test_a_card_at_its_limit_reads_only_the_chunks_it_asks_for(spark, monkeypatch):
+    read, asked, first_segment_ends = spark.sparkContext.accumulator(0), [], fold.first_segment_ends
+
+    def counted(requests):
+        asked.extend(requests)
+        run = first_segment_ends(requests)
+
+        def reads(batches):
+            read.add(1)
+            yield from run(batches)
+        return reads
+
+    monkeypatch.setattr(fold, "first_segment_ends", counted)
+    amounts = [40, 70, -30] * 200
+    rows = spark.createDataFrame([(1, i, a, 100, 0, False) for i, a in enumerate(amounts)],
+                                 "card_id long, at long, amount_c long, limit_c long, open_c long, screened boolean")
+    balance, expected = 0, []
+    for a in amounts:
+        balance += a if balance + a <= 100 else 0
+        expected.append(balance)
+    folded = fold_balances(rows, 8, ["card_id", "at"])
+    assert [r["bal_c"] for r in folded.orderBy("at").collect()] == expected
+    assert len(asked) > 3 and read.value == len(asked)

@@ -40,20 +40,22 @@ def from_cents(c):
     return (c.cast("decimal(20,0)") / 100).cast("decimal(12,2)")
 
 
-def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
-                  order_columns: list[str] | None = None) -> DataFrame:
-    """Run the per-card balance fold over rows carrying amount_c, limit_c, open_c, screened.
+def order_for_fold(prepared: DataFrame, num_chunks: int | None = None, order_columns: list[str] | None = None) -> DataFrame:
+    """The rows checkpointed in fold order, each partition a chunk with its number.
 
     Rows are range-partitioned on card_id and the order columns, so busy
-    cards are split over several tasks and stitched exactly (see fold).
-    Adds approved (boolean) and bal_c (balance after the row, in cents).
+    cards are split over several tasks.
     """
-    spark = prepared.sparkSession
     order = order_columns or ORDER_COLUMNS
-    n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_chunks or int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (prepared.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("chunk", F.spark_partition_id()))
-    ordered = ordered.checkpoint(eager=True)
+    return ordered.checkpoint(eager=True)
+
+
+def fold_ordered(ordered: DataFrame) -> DataFrame:
+    """Run the per-card balance fold over rows of order_for_fold, whose chunks are stitched exactly (see fold)."""
+    spark = ordered.sparkSession
     narrow = ordered.select("chunk", "card_id", "amount_c", "limit_c", "open_c", "screened")
     summaries = [r.asDict() for r in narrow.mapInArrow(fold.summarize_chunks, fold.SUMMARY_SCHEMA).collect()]
 
@@ -69,6 +71,15 @@ def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
     return ordered.mapInArrow(fold.fold_chunks(starts), out_schema)
 
 
+def fold_balances(prepared: DataFrame, num_chunks: int | None = None,
+                  order_columns: list[str] | None = None) -> DataFrame:
+    """Order rows carrying amount_c, limit_c, open_c, screened and run the per-card balance fold over them.
+
+    Adds approved (boolean) and bal_c (balance after the row, in cents).
+    """
+    return fold_ordered(order_for_fold(prepared, num_chunks, order_columns))
+
+
 def prepare_for_fold(screened: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Adds the integer-cent columns the fold reads."""
     limit = cents(F.col("credit_limit")) if "limit" in policy.rules else F.lit(NO_LIMIT)
@@ -87,16 +98,36 @@ def decisions_from_fold(folded: DataFrame, keep: list[str]) -> DataFrame:
                          F.monotonically_increasing_id().alias("fold_pos"))
 
 
+@dataclass
+class History:
+    """A stored history in fold order, to be decided under any of its policy's rules."""
+
+    ordered: DataFrame
+    rejects: DataFrame
+
+    def decide(self, rules: frozenset, keep: list[str] = TRANSACTION_COLUMNS) -> DataFrame:
+        """The decisions when only these rules count, with the columns to keep."""
+        ignored = lambda rule, column, instead: F.col(column) if rule in rules else F.lit(instead).alias(column)
+        rows = self.ordered.select(*dict.fromkeys(["card_id", *keep]), "chunk", "amount_c", "open_c", ignored("limit", "limit_c", NO_LIMIT),
+                                   ignored("amount", "too_big", False), ignored("location", "too_far", False))
+        return decisions_from_fold(fold_ordered(rows.withColumn("screened", F.col("too_big") | F.col("too_far"))), keep)
+
+
+def order_history(txns: DataFrame, cards: DataFrame, customers: DataFrame,
+                  policy: Policy = DEFAULT_POLICY, num_chunks: int | None = None) -> History:
+    """Screen the stored transactions and put the decidable ones in fold order; set the rest aside."""
+    t = attach_profile(txns, card_profile(cards, customers), policy)
+    rejects = t.where(F.col("reason").isNotNull()).select(*TRANSACTION_COLUMNS, "reason")
+    decidable = prepare_for_fold(t.where(F.col("reason").isNull()), policy).select(
+        *TRANSACTION_COLUMNS, "too_big", "too_far", "amount_c", "limit_c", "open_c")
+    return History(order_for_fold(decidable, num_chunks), rejects)
+
+
 def authorize_history(txns: DataFrame, cards: DataFrame, customers: DataFrame,
                       policy: Policy = DEFAULT_POLICY, num_chunks: int | None = None) -> Authorization:
     """Decide every decidable stored transaction; set the rest aside."""
-    profile = card_profile(cards, customers)
-    t = attach_profile(txns, profile, policy)
-    rejects = t.where(F.col("reason").isNotNull()).select(*TRANSACTION_COLUMNS, "reason")
-    decidable = prepare_for_fold(t.where(F.col("reason").isNull()), policy).select(
-        *TRANSACTION_COLUMNS, "too_big", "too_far", "amount_c", "limit_c", "open_c", "screened")
-    folded = fold_balances(decidable, num_chunks)
-    return Authorization(decisions_from_fold(folded, TRANSACTION_COLUMNS), rejects)
+    history = order_history(txns, cards, customers, policy, num_chunks)
+    return Authorization(history.decide(policy.rules), history.rejects)
 
 
 def decision_table(auth: Authorization) -> DataFrame:

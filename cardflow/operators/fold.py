@@ -32,10 +32,13 @@ SUMMARY_SCHEMA = ("chunk int, card_id long, role string, seg_sum long, seg_max l
                   "limit_c long, open_c long, end_c long")
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values; far faster by way of numpy, which holds no nulls."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _columns(rb: pa.RecordBatch):
-    return (rb.column("chunk").to_pylist(), rb.column("card_id").to_pylist(),
-            rb.column("amount_c").to_pylist(), rb.column("limit_c").to_pylist(),
-            rb.column("open_c").to_pylist(), rb.column("screened").to_pylist())
+    return tuple(_values(rb.column(c)) for c in ("chunk", "card_id", "amount_c", "limit_c", "open_c", "screened"))
 
 
 def summarize_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators import settlement
-from cardflow.operators.authorize import AUTHORIZE_BATCH_SQL, authorize_history
+from cardflow.operators.authorize import AUTHORIZE_BATCH_SQL, order_history
 from cardflow.policy import DEFAULT_POLICY, Policy
 from cardflow.workspace import Workspace
 
@@ -25,11 +25,14 @@ def outcome(scenario: str, decisions: DataFrame, settled: settlement.Settlement)
 
 
 def rule_impact(txns: DataFrame, cards: DataFrame, customers: DataFrame, ws: Workspace, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Outcomes of the history under all rules, and without each of them in turn, always from the given cards and customers."""
+    """Outcomes of the history under all rules, and without each of them in turn, always from the given cards and customers.
+
+    The history is screened and ordered once; every scenario folds it anew.
+    """
     scenarios = {"all_rules": policy} | {f"no_{rule}_rule": replace(policy, rules=policy.rules - {rule}) for rule in ("amount", "location", "limit")}
-    rows = []
+    history, rows = order_history(txns, cards, customers, policy), []
     for name, rules in scenarios.items():
-        decisions = ws.write_parquet(authorize_history(txns, cards, customers, rules).decisions.select("card_id", "amount", "status"), f"{name}/decisions")
+        decisions = ws.write_parquet(history.decide(rules.rules, ["card_id", "amount"]).select("card_id", "amount", "status"), f"{name}/decisions")
         settled = settlement.settle(settlement.pending_decision_amounts(decisions), cards, customers, rules)
         rows.append(ws.write_parquet(outcome(name, decisions, settled), f"{name}/outcome"))
     return reduce(DataFrame.union, rows)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.operators import fold
+from cardflow import jobs
 from cardflow.operators.authorize import authorize_history, decision_table, fold_balances
 from cardflow.schemas import CARDS, CUSTOMERS, TRANSACTIONS
 from cardflow.sources.tables import SourceTables
@@ -114,3 +115,11 @@ def test_a_card_at_its_limit_reads_only_the_chunks_it_asks_for(spark, monkeypatc
     folded = fold_balances(rows, 8, ["card_id", "at"])
     assert [r["bal_c"] for r in folded.orderBy("at").collect()] == expected
     assert len(asked) > 3 and read.value == len(asked)
+
+
+def test_what_if_runs_order_the_history_once(spark, sf0001, monkeypatch):
+    frame, orders = type(spark.range(1)), []
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: orders.append(by) or deal(df, *by))
+    assert jobs.rule_impact(spark, sf0001).count() == 4
+    assert len(orders) == 1

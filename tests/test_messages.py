@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from cardflow.functions.messages import encode_transaction
+from cardflow.functions.messages import PLAIN_OBJECT, encode_transaction
 from cardflow.schemas import TRANSACTIONS
 from cardflow.sources.tables import SourceTables
 from cardflow.streaming.decoding import decode_messages
@@ -104,3 +104,16 @@ def test_one_whole_object_decodes_and_nothing_else(spark):
                                "topic_partition int, msg_offset long, publish_time timestamp, value string")
     out = decode_messages(df).orderBy("msg_offset").collect()
     assert [(r["transaction_id"], r["amount"], r["problem"]) for r in out] == [(4, D("1.25"), None)] * len(fine) + [(None, None, "malformed")] * len(wrong)
+
+
+def test_plain_messages_need_no_second_parse_and_broken_ones_get_it(spark, sf0001):
+    sent = spark.read.parquet(f"{sf0001}/card_transactions.parquet").select(encode_transaction().alias("value"))
+    unescaped = sent.where(~F.col("value").contains("\\"))
+    assert unescaped.count() > 800 and unescaped.where(~F.col("value").rlike(PLAIN_OBJECT)).isEmpty()
+    # Made up for the test: broken JSON, and JSON that only a parser can read.
+    others = ['{"transaction_id": 1, }', '{"transaction_id": 01}', '{"transaction_id": 1} ', '{"transaction_id": 1}{}', '{"transaction_id" 1}', "{'transaction_id': 1}",
+              '{"transaction_id": 1}\n', '{}', '{"amoun\\u0074": "1", "transaction_id": 1}', '{"transaction_id": 1, "merchant_name": "\\"amount\\":"}', '{"transaction_id": [1]}']
+    assert spark.createDataFrame([(v,) for v in others], "value string").where(F.col("value").rlike(PLAIN_OBJECT)).isEmpty()
+    texts = ['{"transaction_id": 1, "merchant_name": "amount"}', '{"transaction_id":1,"amount":null}', '{"transaction_id": 1, "amount": "2.5"}', *others[-3:-1]]
+    rows = spark.createDataFrame([(0, i, datetime.datetime(2026, 1, 1), v) for i, v in enumerate(texts)], "topic_partition int, msg_offset long, publish_time timestamp, value string")
+    assert [r["amount"] for r in decode_messages(rows).orderBy("msg_offset").collect()] == [0, None, decimal.Decimal("2.5"), 1, 0]

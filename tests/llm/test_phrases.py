@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cardflow.llm import phrases
@@ -74,3 +75,21 @@ def test_pairs_of_a_block_are_handed_on_in_parts():
     assert sorted(named.values()) == sorted((*pair, n) for pair, n in counts.items())
     merged = out.to_batches()[-1].column("places")[0].as_py()
     assert [named[m][:2] for m in merged[:-1]] == list(zip(said[:-1], said[1:])) and merged[-1] == -1
+
+
+def test_pairs_travel_packed_by_part_and_are_counted_over_all_blocks():
+    blocks, parts, ids, counts = (2, 7), 8, np.arange(1000) * 5, Counter()
+    sent = []
+    for block in blocks:
+        said = np.random.default_rng(block).zipf(1.3, 50_000).clip(1, 1000).astype(np.int32) - 1
+        relation = pa.table({"block": [block], "places": [phrases.pack(said)]})
+        sent.append(phrases.merge_packed(False, parts)(relation, pa.table({"place": (block << phrases.NUMBER_BITS) + np.arange(1000), "id": ids})))
+        pairs = Counter(zip(ids[said[:-1]].tolist(), ids[said[1:]].tolist()))
+        assert sent[-1].num_rows == parts + 1  # not a row for each pair
+        assert sum(len(x) for x in sent[-1].column("pairs").to_pylist() if x) < 6 * len(pairs)
+        counts += pairs
+    sent = pa.concat_tables(sent)
+    counted = pa.concat_tables([phrases.count_part(30)(sent.filter(pc.equal(sent.column("part"), part))) for part in range(parts)])
+    found = [x for x in counted.to_pylist() if x["id"] is not None]
+    assert {(x["first"], x["rest"]): x["a"] for x in found} == {p: a for p, a in counts.items() if a >= 30}
+    assert len({x["id"] for x in found}) == len(found) and counted.num_rows == len(found) + parts * len(blocks)
